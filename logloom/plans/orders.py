@@ -146,7 +146,9 @@ def running_counters(located: DataFrame) -> DataFrame:
 
 def batch_start(ts: Column | str, seconds: int) -> Column:
     """Start of the epoch-aligned ``seconds``-long interval holding ``ts``."""
-    return F.window(ts, f"{seconds} seconds").start
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    step = F.lit(seconds * 1_000_000).cast("bigint")
+    return F.timestamp_micros(micros - F.pmod(micros, step))
 
 
 def counter_snapshots(located: DataFrame, seconds: int = 10) -> DataFrame:
