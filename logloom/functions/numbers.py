@@ -82,6 +82,6 @@ def round_half_away_3(col: Column | str) -> Column:
     rounded = F.when(up, (k + 1) / 1000).otherwise(k / 1000)
     return (F.when(x.isNull() | F.isnan(x), x)
             .when(ax == F.lit(_INF), x)
-            .when(ax == 0, x)
+            .when(ax == 0, F.lit(0.0))
             .when(x < 0, F.lit(0.0) - rounded)
             .otherwise(rounded))
