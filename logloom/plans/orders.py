@@ -40,15 +40,18 @@ def _reject_reason(fields: Column, value: Column) -> Column:
             .when(~numbers_ok, F.lit("number")))
 
 
-def validate_orders(messages: DataFrame) -> DataFrame:
+def validate_orders(messages: DataFrame, dedupe=distinct_messages) -> DataFrame:
     """Every message once, with ``reject_reason`` null when accepted."""
-    distinct = distinct_messages(messages.select("topic", "partition", "offset", "ts", "value"))
+    distinct = dedupe(messages.select("topic", "partition", "offset", "ts", "value"))
     return distinct.withColumn(
         "reject_reason", _reject_reason(split_fields("value", " "), F.col("value")))
 
 
-def clean_orders(messages: DataFrame) -> DataFrame:
-    """Accepted messages, typed, with their line total; one row per message."""
+def clean_orders(messages: DataFrame, dedupe=distinct_messages) -> DataFrame:
+    """Accepted messages, typed, with their line total; one row per message.
+
+    ``dedupe`` removes repeat deliveries; streams pass a watermark-bounded one.
+    """
     fields = F.col("_f")
     parsed = (messages.withColumn("_f", split_fields("value", " "))
               .where(_reject_reason(fields, F.col("value")).isNull())
@@ -61,7 +64,7 @@ def clean_orders(messages: DataFrame) -> DataFrame:
                       finite_float(piece(fields, 5)).alias("quantity")))
     # Parse and filter before removing repeat deliveries: copies parse alike,
     # and the key shuffle then carries only accepted, typed rows.
-    return (distinct_messages(parsed)
+    return (dedupe(parsed)
             .withColumn("total", F.col("price") * F.col("quantity").cast("double")))
 
 

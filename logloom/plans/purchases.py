@@ -27,10 +27,10 @@ def _well_formed(fields) -> F.Column:
     return F.coalesce(F.size(fields) >= 5, F.lit(False))
 
 
-def purchase_records(messages: DataFrame) -> DataFrame:
+def purchase_records(messages: DataFrame, dedupe=distinct_messages) -> DataFrame:
     """The five text fields of each well-formed message, with its key."""
     fields = F.col("_f")
-    return (distinct_messages(messages.select("topic", "partition", "offset", "ts", "value"))
+    return (dedupe(messages.select("topic", "partition", "offset", "ts", "value"))
             .withColumn("_f", split_fields("value", ","))
             .where(_well_formed(fields))
             .select("topic", "partition", "offset", "ts",
