@@ -184,22 +184,25 @@ ARCHIVE_SCHEMA = ("topic string, partition int, offset bigint, user string, ip_n
 
 
 def archive_orders(orders: DataFrame, path: str, batch_id: int | None = None) -> None:
-    """Write orders under year/month/day/hour folders (then ``batch_id``).
-
-    Dynamic partition overwrite replaces only the folders this write
-    produces, so a replayed batch leaves the archive unchanged.  The
-    rebalance lets adaptive execution split a hot hour into several files
-    and merge quiet hours, instead of one task per hour.
+    """Write orders under year/month/day/hour folders of their arrival time.
+
+    Without ``batch_id`` the write replaces only the hour folders it
+    produces (dynamic partition overwrite), so writing the same orders again
+    leaves the archive unchanged.  With ``batch_id`` (a streaming batch) the
+    hour folders go under ``batch_id=<n>/``, which the write replaces as a
+    whole: a replayed batch rewrites exactly its own output.  The rebalance
+    lets adaptive execution split a hot hour into several files and merge
+    quiet hours, instead of one task per hour.
     """
     parts = ["year", "month", "day", "hour"]
     out = with_arrival_hour(orders).select(
         "topic", "partition", "offset", "user", "ip_num", "category", "product",
-        "price", "quantity", "total", *parts)
-    if batch_id is not None:
-        out = out.withColumn("batch_id", F.lit(batch_id))
-        parts.append("batch_id")
-    (out.hint("rebalance", *parts).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+        "price", "quantity", "total", *parts).hint("rebalance", *parts)
+    if batch_id is None:
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(path))
+    else:
+        out.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -28,7 +28,7 @@ from logloom.operators.joins import broadcast_if_small
 from logloom.operators.profile_fold import AGES, DEFAULT_PRIOR, GENDER, PROFILE_VALUES, fold_profile
 from logloom.operators.ranking import top_n_per_group
 from logloom.session import job_folder, table_path
-from logloom.sinks.store import SnapshotStore
+from logloom.sinks.store import SnapshotStore, is_committed
 from logloom.sources.lines import read_lines
 
 QUALIFIERS = ("mdn",) + PROFILE_VALUES
@@ -109,10 +109,18 @@ def app_weights(lines: DataFrame) -> DataFrame:
                     F.col("_w.line_no").alias("line_no")))
 
 
-def attach_weights(totals: DataFrame, weights: DataFrame) -> DataFrame:
-    """Usage totals with the weights of their app (null for unknown apps)."""
-    dim = broadcast_if_small(weights.select(F.col("app_id").cast("bigint").alias("_app"),
-                                            *PROFILE_VALUES))
+def weights_dimension(weights: DataFrame) -> DataFrame:
+    """The weights keyed by a 64-bit app number, marked for broadcast when small."""
+    return broadcast_if_small(weights.select(F.col("app_id").cast("bigint").alias("_app"),
+                                             *PROFILE_VALUES))
+
+
+def attach_weights(totals: DataFrame, weights: DataFrame, prepared: bool = False) -> DataFrame:
+    """Usage totals with the weights of their app (null for unknown apps).
+
+    ``prepared`` means ``weights`` already came from ``weights_dimension``.
+    """
+    dim = weights if prepared else weights_dimension(weights)
     joined = totals.join(dim, F.col("app_id").try_cast("bigint") == dim["_app"], "left")
     return joined.withColumn("has_weights", F.col("_app").isNotNull()).drop("_app")
 
@@ -216,13 +224,22 @@ def refresh_profiles(usage: DataFrame, weights: DataFrame, priors: DataFrame) ->
     """Fold app usage into the priors; one rounded row per stored or active mdn.
 
     ``usage`` holds kept records (mdn, duration, app_id); ``priors`` holds
-    (mdn, seven values).  Each subscriber's matched apps are collected as
-    one array - at most one entry per known app - sorted by app id text
-    descending and folded.  A subscriber with only unknown apps keeps its
-    prior (or the default).
+    (mdn, seven values).
+    """
+    return refresh_from_totals(usage_totals(usage), weights, priors)
+
+
+def refresh_from_totals(totals: DataFrame, weights: DataFrame, priors: DataFrame,
+                        prepared: bool = False) -> DataFrame:
+    """The refresh from usage totals per (mdn, app id text).
+
+    Each subscriber's matched apps are collected as one array - at most one
+    entry per known app - sorted by app id text descending and folded.  A
+    subscriber with only unknown apps keeps its prior (or the default).
+    Both sides of the full join are aggregated by mdn, so the join reuses
+    their hash partitioning.
     """
-    totals = usage_totals(usage)
-    weighted = attach_weights(totals, weights)
+    weighted = attach_weights(totals, weights, prepared)
     app = F.struct(F.col("app_id"), F.col("total_duration").cast("double").alias("t"),
                    *PROFILE_VALUES)
     apps = weighted.groupBy("mdn").agg(
@@ -264,36 +281,62 @@ class ProfileStore(SnapshotStore):
         super().__init__(spark, path, "mdn")
 
 
+def _empty_profiles(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "mdn string, " + ", ".join(f"{c} double" for c in PROFILE_VALUES))
+
+
 def run_refresh(store: ProfileStore, usage: DataFrame, weights: DataFrame,
                 run_id: str, seed_priors: DataFrame | None = None) -> DataFrame:
     """One refresh run: priors from the store (or ``seed_priors``), upsert the result.
 
     Rerunning a committed ``run_id`` returns that run's snapshot unchanged.
     """
+    return _run_from_totals(store, usage_totals(usage), weights, run_id, seed_priors)
+
+
+def _run_from_totals(store: ProfileStore, totals: DataFrame, weights: DataFrame, run_id: str,
+                     seed_priors: DataFrame | None, prepared: bool = False) -> DataFrame:
     if run_id in store.runs():
         return store.read(run_id)
     current = store.current()
     priors = current if current is not None else seed_priors
     if priors is None:
-        priors = store.spark.createDataFrame(
-            [], "mdn string, " + ", ".join(f"{c} double" for c in PROFILE_VALUES))
-    refreshed = refresh_profiles(usage, weights, priors)
+        priors = _empty_profiles(store.spark)
+    refreshed = refresh_from_totals(totals, weights, priors, prepared)
     return store.upsert(refreshed, run_id)
 
 
+def daily_usage_totals(usage: DataFrame) -> DataFrame:
+    """Usage totals per (landing day, mdn, app id text)."""
+    return usage.groupBy("log_date", "mdn", "app_id").agg(
+        F.sum("duration").alias("total_duration"), F.count(F.lit(1)).alias("use_count"))
+
+
 def run_daily_refreshes(store: ProfileStore, usage: DataFrame, weights: DataFrame,
                         seed_priors: DataFrame) -> DataFrame:
     """One refresh per landing day in date order, each seeded by the previous run.
 
-    The list of days is the only thing brought to the driver.  Every run
-    reads the previous snapshot back from the store, which also cuts the
-    lineage between runs.
+    The usage log is read once: it is reduced to totals per (day, mdn, app)
+    and written beside the store, partitioned by day, so each run reads only
+    its own day.  The list of days is the only thing brought to the driver.
+    Every run reads the previous snapshot back from the store, which also
+    cuts the lineage between runs.
     """
+    spark = store.spark
+    by_day = f"{store.path}/_usage_by_day"
+    if not is_committed(spark, by_day):
+        (daily_usage_totals(usage).hint("rebalance", "log_date").write.mode("overwrite")
+         .partitionBy("log_date").parquet(by_day))
+    totals = spark.read.schema(
+        "mdn string, app_id string, total_duration bigint, use_count bigint, log_date date"
+    ).parquet(by_day)
     days = [r["log_date"] for r in
-            usage.select("log_date").distinct().orderBy("log_date").collect()]
+            totals.select("log_date").distinct().orderBy("log_date").collect()]
+    dim = weights_dimension(weights)
     for day in days:
-        run_refresh(store, usage.where(F.col("log_date") == F.lit(day)), weights,
-                    day.isoformat(), seed_priors)
+        _run_from_totals(store, totals.where(F.col("log_date") == F.lit(day)).drop("log_date"),
+                         dim, day.isoformat(), seed_priors, prepared=True)
     current = store.current()
     return current if current is not None else seed_priors.limit(0)
 

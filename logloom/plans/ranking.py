@@ -65,19 +65,6 @@ def ranked_teachers(counts: DataFrame) -> DataFrame:
     return ranked.select("subject", "teacher", F.col("cnts").alias("visits"), "position")
 
 
-def teacher_lists(counts: DataFrame) -> DataFrame:
-    """One row per subject holding its whole ranking as an array.
-
-    The list of a subject is as long as its number of teachers, so this form
-    suits subjects of bounded size; ``ranked_teachers`` is the scalable form.
-    """
-    ranked = F.sort_array(F.collect_list(F.struct(
-        (-F.col("cnts")).alias("neg"), F.col("teacher"))))
-    return counts.groupBy("subject").agg(F.transform(
-        ranked, lambda e: F.struct(e["teacher"].alias("teacher"),
-                                   (-e["neg"]).alias("cnts"))).alias("ranking"))
-
-
 def top_distinct_counts(counts: DataFrame, n: int = 2) -> DataFrame:
     """The ``n`` largest distinct counts per subject, one teacher for each.
 
