@@ -10,7 +10,7 @@ takes the JVM's non-regex split path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _REGEX_META = set("\\^$.|?*+()[]{}")
@@ -38,3 +38,15 @@ def split_fields(col: Column | str, delimiter: str) -> Column:
 def piece(fields: Column, index: int) -> Column:
     """Field ``index`` (0-based) of a split line, null when it is absent."""
     return F.get(fields, index)
+
+
+def with_split(df: DataFrame, col: str, delimiter: str, name: str = "_f") -> DataFrame:
+    """Add column ``name`` holding the split fields of ``col``, computed once per row.
+
+    Filters on the fields would otherwise be pushed below the projection
+    with the whole split expression copied into each of them, splitting
+    every line once per use.  Producing the column from a one-row generator
+    (``inline``) keeps the split where it is; the filters stay above it.
+    """
+    return df.select(*df.columns,
+                     F.inline(F.array(F.struct(split_fields(col, delimiter).alias(name)))))

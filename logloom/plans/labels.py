@@ -15,7 +15,7 @@ from logloom.operators.profile_fold import AGES
 from logloom.plans.profiles import (
     _stored, _usage, _weights, attach_weights, kept_usage, with_app_number,
 )
-from logloom.session import table_path
+from logloom.session import checkpoint_root, table_path
 
 
 def clean_gender(col: str = "gender") -> F.Column:
@@ -106,10 +106,10 @@ def usage_features(usage: DataFrame, weights: DataFrame) -> DataFrame:
     return per_user.select("mdn", *cols)
 
 
-def train_and_score(features: DataFrame, labels: DataFrame, max_iter: int = 50):
-    """Fit gender and age-band models on labelled subscribers; score the rest.
+def train_and_score(features: DataFrame, labels: DataFrame, max_iter: int = 30):
+    """Fit gender and age-band models on labelled subscribers.
 
-    Returns ``(scores, gender_model, age_model)``.  Training and scoring are
+    Returns ``(gender_model, age_model)``.  Training and scoring are
     Spark ML pipelines, distributed over the feature table.
     """
     from pyspark.ml import Pipeline
@@ -146,8 +146,14 @@ def score(features: DataFrame, gender_model, age_model) -> DataFrame:
 
 def demographic_predictions(usage: DataFrame, weights: DataFrame,
                             labels: DataFrame) -> DataFrame:
-    """Predicted demographics of subscribers with usage but no label."""
-    features = usage_features(usage, weights)
+    """Predicted demographics of subscribers with usage but no label.
+
+    The feature table is computed once and checkpointed to the shared
+    checkpoint folder: both model fits and the scoring read it back instead
+    of re-aggregating the usage log.
+    """
+    checkpoint_root(usage.sparkSession)
+    features = usage_features(usage, weights).checkpoint()
     gender_model, age_model = train_and_score(features, labels)
     unlabelled = features.join(labels.select("mdn"), "mdn", "left_anti")
     return score(unlabelled, gender_model, age_model)

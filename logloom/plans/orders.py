@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.ip import ip_number, is_strict_ipv4
 from logloom.functions.numbers import finite_decimal, finite_float
-from logloom.functions.text import piece, split_fields
+from logloom.functions.text import piece, split_fields, with_split
 from logloom.operators.range_lookup import BucketedRanges
 from logloom.operators.ranking import top_n_per_group
 from logloom.session import job_folder, table_path
@@ -53,7 +53,7 @@ def clean_orders(messages: DataFrame, dedupe=distinct_messages) -> DataFrame:
     ``dedupe`` removes repeat deliveries; streams pass a watermark-bounded one.
     """
     fields = F.col("_f")
-    parsed = (messages.withColumn("_f", split_fields("value", " "))
+    parsed = (with_split(messages, "value", " ")
               .where(_reject_reason(fields, F.col("value")).isNull())
               .select("topic", "partition", "offset", "ts",
                       piece(fields, 0).alias("user"),

@@ -23,7 +23,7 @@ from logloom.functions.numbers import (
     DECIMAL_TEXT, DIGITS_TEXT, SIGNED_DIGITS_TEXT, bounded_integer, finite_decimal, matches,
     round_half_away_3,
 )
-from logloom.functions.text import piece, split_fields
+from logloom.functions.text import piece, with_split
 from logloom.operators.joins import broadcast_if_small
 from logloom.operators.profile_fold import AGES, DEFAULT_PRIOR, GENDER, PROFILE_VALUES, fold_profile
 from logloom.operators.ranking import top_n_per_group
@@ -40,7 +40,7 @@ PROFILE_FAMILY = "f1"
 def usage_records(lines: DataFrame) -> DataFrame:
     """(log_date, mdn, duration, app_id) per record of 16+ fields with an integer duration."""
     fields = F.col("_f")
-    return (lines.withColumn("_f", split_fields("value", "|"))
+    return (with_split(lines, "value", "|")
             .where(F.coalesce(F.size(fields) >= 16, F.lit(False)))
             .select("log_date", piece(fields, 0).alias("mdn"),
                     bounded_integer(piece(fields, 12), SIGNED_DIGITS_TEXT).alias("duration"),
@@ -99,7 +99,7 @@ def app_weights(lines: DataFrame) -> DataFrame:
     cond = F.coalesce(F.size(fields) >= 9, F.lit(False))
     for v in valid_numbers:
         cond = cond & v
-    parsed = (lines.withColumn("_f", split_fields("value", "|"))
+    parsed = (with_split(lines, "value", "|")
               .withColumn("app_id", bounded_integer(piece(fields, 0), DIGITS_TEXT, "int"))
               .where(cond & F.col("app_id").isNotNull())
               .select("app_id", "line_no", *weights))
@@ -178,7 +178,7 @@ def profile_export_lines(cells: DataFrame) -> DataFrame:
 def validate_profile_lines(lines: DataFrame) -> DataFrame:
     """Lines of exactly eight fields with a subscriber id, typed where possible."""
     fields = F.col("_f")
-    return (lines.withColumn("_f", split_fields("line", "|"))
+    return (with_split(lines, "line", "|")
             .where(F.coalesce(F.size(fields) == 8, F.lit(False)) & (piece(fields, 0) != ""))
             .select(piece(fields, 0).alias("mdn"),
                     *[finite_decimal(piece(fields, i + 1)).alias(n)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.numbers import INTEGER_TEXT, bounded_integer
-from logloom.functions.text import piece, split_fields
+from logloom.functions.text import piece, split_fields, with_split
 from logloom.plans.orders import batch_start
 from logloom.session import job_folder, table_path
 from logloom.sources.messages import distinct_messages, read_messages
@@ -30,8 +30,8 @@ def _well_formed(fields) -> F.Column:
 def purchase_records(messages: DataFrame, dedupe=distinct_messages) -> DataFrame:
     """The five text fields of each well-formed message, with its key."""
     fields = F.col("_f")
-    return (dedupe(messages.select("topic", "partition", "offset", "ts", "value"))
-            .withColumn("_f", split_fields("value", ","))
+    distinct = dedupe(messages.select("topic", "partition", "offset", "ts", "value"))
+    return (with_split(distinct, "value", ",")
             .where(_well_formed(fields))
             .select("topic", "partition", "offset", "ts",
                     *[piece(fields, i).alias(name) for i, name in enumerate(PURCHASE_FIELDS)]))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.functions.text import piece, split_fields
+from logloom.functions.text import piece, with_split
 from logloom.operators.ranking import positions_within_groups, top_n_per_group
 from logloom.session import job_folder, table_path
 from logloom.sources.lines import read_lines
@@ -24,7 +24,7 @@ _FIELDS = "_fields"
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(_FIELDS, split_fields("value", "/"))
+    return with_split(lines, "value", "/", _FIELDS)
 
 
 def _well_formed() -> F.Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.numbers import SIGNED_DIGITS_TEXT, bounded_integer
-from logloom.functions.text import piece, split_fields
+from logloom.functions.text import piece, with_split
 from logloom.sources.lines import read_lines
 
 
@@ -22,8 +22,8 @@ class RangeTableError(ValueError):
 
 def parse_ip_ranges(lines: DataFrame) -> DataFrame:
     """(start_ip, end_ip, province) per distinct well-formed range line."""
-    fields = split_fields("value", "|")
-    parsed = lines.select(
+    fields = F.col("_f")
+    parsed = with_split(lines, "value", "|").select(
         bounded_integer(piece(fields, 2), SIGNED_DIGITS_TEXT).alias("start_ip"),
         bounded_integer(piece(fields, 3), SIGNED_DIGITS_TEXT).alias("end_ip"),
         piece(fields, 6).alias("province"),
