@@ -74,14 +74,13 @@ def round_half_away_3(col: Column | str) -> Column:
     """
     x = _c(col).cast("double")
     ax = F.abs(x)
-    exponent = F.greatest(F.floor(F.log2(ax)), F.lit(0))
-    scale = F.pow(F.lit(2.0), F.lit(26) - exponent)
+    scale = F.pow(F.lit(2.0), F.lit(26) - F.greatest(F.floor(F.log2(ax)), F.lit(0)))
     k = F.floor(ax * 1000).cast("double")
     hi = F.floor(ax * scale).cast("double") / scale
-    up = ((hi * 1000 - (k + 0.5)) + (ax - hi) * 1000) >= 0
-    rounded = F.when(up, (k + 1) / 1000).otherwise(k / 1000)
-    return (F.when(x.isNull() | F.isnan(x), x)
-            .when(ax == F.lit(_INF), x)
-            .when(ax == 0, F.lit(0.0))
-            .when(x < 0, F.lit(0.0) - rounded)
-            .otherwise(rounded))
+    up = ((hi * 1000 - (k + 0.5)) + (ax - hi) * 1000 >= 0).cast("double")
+    magnitude = (k + up) / 1000
+    # Null, NaN and infinities pass through; zero becomes +0.0; otherwise the
+    # sign is restored (adding 0.0 turns a negative zero into +0.0).
+    return (F.when(~(ax < F.lit(_INF)) | (ax == 0),
+                   F.when(ax == 0, F.lit(0.0)).otherwise(x))
+            .otherwise(F.signum(x) * magnitude + 0.0))

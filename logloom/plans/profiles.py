@@ -300,11 +300,13 @@ def _run_from_totals(store: ProfileStore, totals: DataFrame, weights: DataFrame,
     if run_id in store.runs():
         return store.read(run_id)
     current = store.current()
-    priors = current if current is not None else seed_priors
-    if priors is None:
-        priors = _empty_profiles(store.spark)
-    refreshed = refresh_from_totals(totals, weights, priors, prepared)
-    return store.upsert(refreshed, run_id)
+    if current is None:
+        priors = seed_priors if seed_priors is not None else _empty_profiles(store.spark)
+        return store.write(refresh_from_totals(totals, weights, priors, prepared), run_id)
+    # The refresh returns every stored mdn (the store is its prior) plus the
+    # new ones, so the upserted table is the refreshed table itself; writing
+    # it directly avoids computing the refresh a second time for an anti-join.
+    return store.write(refresh_from_totals(totals, weights, current, prepared), run_id)
 
 
 def daily_usage_totals(usage: DataFrame) -> DataFrame:
@@ -333,10 +335,15 @@ def run_daily_refreshes(store: ProfileStore, usage: DataFrame, weights: DataFram
     ).parquet(by_day)
     days = [r["log_date"] for r in
             totals.select("log_date").distinct().orderBy("log_date").collect()]
-    dim = weights_dimension(weights)
-    for day in days:
-        _run_from_totals(store, totals.where(F.col("log_date") == F.lit(day)).drop("log_date"),
-                         dim, day.isoformat(), seed_priors, prepared=True)
+    # The weights dimension is small and read by every run: keep it in memory
+    # for the loop (recomputed from its source if an executor is lost).
+    dim = weights_dimension(weights).persist()
+    try:
+        for day in days:
+            _run_from_totals(store, totals.where(F.col("log_date") == F.lit(day))
+                             .drop("log_date"), dim, day.isoformat(), seed_priors, prepared=True)
+    finally:
+        dim.unpersist()
     current = store.current()
     return current if current is not None else seed_priors.limit(0)
 
