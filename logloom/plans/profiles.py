@@ -16,6 +16,8 @@ the exact binary value and upserts it into the store.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -439,13 +441,46 @@ def profile_text_lines_job(spark: SparkSession, tables_dir: str,
                        F.col("value").alias("line"))
 
 
+CELLS_SCHEMA = ("row_key string, family string, qualifier string, cell_ts timestamp, "
+                "value string")
+
+
+def export_run_cells(store: ProfileStore, run_id: str, cell_ts) -> DataFrame:
+    """Write a run's snapshot as store cells under ``<store>/cells/run_id=<id>``.
+
+    The export is written once per run id (a rerun keeps the first export)
+    and read back in the cell layout the stored-profile reader accepts.
+    """
+    path = f"{store.path}/cells/run_id={run_id}"
+    if not is_committed(store.spark, path):
+        export_cells(store.read(run_id), cell_ts).write.mode("overwrite").parquet(path)
+    return store.spark.read.schema(CELLS_SCHEMA).parquet(path)
+
+
 def profile_refresh_job(spark: SparkSession, tables_dir: str, run_id: str = "refresh",
                         store_path: str | None = None) -> DataFrame:
-    """Refresh profiles from all usage, starting from the stored cells."""
+    """Refresh profiles from all usage, upsert them and export the store cells."""
     store = ProfileStore(spark, store_path or job_folder(spark, "profile_store"))
     usage = kept_usage(_usage(spark, tables_dir))
-    return run_refresh(store, usage, _weights(spark, tables_dir), run_id,
-                       seed_priors=_stored(spark, tables_dir))
+    result = run_refresh(store, usage, _weights(spark, tables_dir), run_id,
+                         seed_priors=_stored(spark, tables_dir))
+    export_run_cells(store, run_id, _export_time(usage))
+    return result
+
+
+def _export_time(usage: DataFrame):
+    """Write time of exported cells: the day after the last landing day."""
+    last = usage.agg(F.max("log_date")).collect()[0][0]
+    return None if last is None else datetime.datetime.combine(
+        last + datetime.timedelta(days=1), datetime.time())
+
+
+def profile_store_export_job(spark: SparkSession, tables_dir: str, run_id: str = "refresh",
+                             store_path: str | None = None) -> DataFrame:
+    """Refresh profiles and return the exported store cells of the new snapshot."""
+    store_path = store_path or job_folder(spark, "profile_store")
+    profile_refresh_job(spark, tables_dir, run_id, store_path)
+    return spark.read.schema(CELLS_SCHEMA).parquet(f"{store_path}/cells/run_id={run_id}")
 
 
 def profile_refresh_daily_job(spark: SparkSession, tables_dir: str,

@@ -139,3 +139,15 @@ def test_label_cleaning(spark):
                                      "updated_at timestamp")
     got = {r["mdn"]: (r["gender"], r["age_band"]) for r in labels.current_labels(df).collect()}
     assert got == {"a": ("F", None), "b": (None, None)}
+
+
+def test_exported_cells_read_back_as_the_same_profiles(spark, tmp_path):
+    store = profiles.ProfileStore(spark, str(tmp_path / "store"))
+    usage = profiles.kept_usage(profiles.usage_records(usage_df(spark)))
+    snapshot = profiles.run_refresh(store, usage, profiles.app_weights(weights_df(spark)), "r1",
+                                    profiles.stored_profiles(cells_df(spark)))
+    cells = profiles.export_run_cells(store, "r1", TS)
+    assert cells.select("family").distinct().collect()[0][0] == "f1"
+    assert cells.count() == 8 * snapshot.count()
+    back = profiles.stored_profiles(cells)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, snapshot.collect()))
