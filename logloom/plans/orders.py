@@ -190,14 +190,19 @@ def archive_orders(orders: DataFrame, path: str, batch_id: int | None = None) ->
     produces (dynamic partition overwrite), so writing the same orders again
     leaves the archive unchanged.  With ``batch_id`` (a streaming batch) the
     hour folders go under ``batch_id=<n>/``, which the write replaces as a
-    whole: a replayed batch rewrites exactly its own output.  The rebalance
-    lets adaptive execution split a hot hour into several files and merge
-    quiet hours, instead of one task per hour.
+    whole: a replayed batch rewrites exactly its own output.
+
+    Rows are range-partitioned on the hour columns and then the message key:
+    each task holds a contiguous run of hours, so the files number about one
+    per hour plus one per task, and a hot hour is split over several tasks
+    by offset instead of landing in one.
     """
     parts = ["year", "month", "day", "hour"]
     out = with_arrival_hour(orders).select(
         "topic", "partition", "offset", "user", "ip_num", "category", "product",
-        "price", "quantity", "total", *parts).hint("rebalance", *parts)
+        "price", "quantity", "total", *parts)
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = out.repartitionByRange(tasks, *parts, "topic", "partition", "offset")
     if batch_id is None:
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(path))

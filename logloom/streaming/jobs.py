@@ -147,6 +147,8 @@ class OrderPipeline:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
+            if batch.isEmpty():
+                return
             validated = orders.validate_orders(batch, dedupe=_no_dedupe)
             (validated.where(F.col("reject_reason").isNotNull())
              .write.mode("overwrite").parquet(f"{self.rejects_path}/batch_id={batch_id}"))
