@@ -10,6 +10,7 @@ nothing, and a failed run never becomes current.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -79,3 +80,22 @@ class SnapshotStore:
             current.join(rows.select(*self.key), self.key, "left_anti")
             .unionByName(rows.select(*current.columns)))
         return self.write(merged, run_id)
+
+
+def accumulate_counters(store: SnapshotStore, deltas: DataFrame, batch_id: int,
+                        value: str = "value") -> DataFrame:
+    """Add per-key deltas to the stored counters as the snapshot of ``batch_id``.
+
+    A key absent from the store starts at zero.  The new snapshot is the
+    previous one plus the deltas, summed per key; a batch id that is already
+    committed is not applied again, so a replayed batch never counts twice.
+    Counter tables hold one row per key (metric and name), so rewriting the
+    snapshot costs the number of counters, not the number of events.
+    """
+    run_id = f"{batch_id:012d}"
+    if run_id in store.runs():
+        return store.read(run_id)
+    current = store.current()
+    merged = deltas if current is None else current.unionByName(deltas)
+    totals = merged.groupBy(*store.key).agg(F.sum(value).alias(value))
+    return store.write(totals, run_id)

@@ -19,7 +19,7 @@ from logloom.operators.range_lookup import BucketedRanges
 from logloom.plans import geo, orders, profiles, purchases, ranking, words
 from logloom.session import job_folder, table_path
 from logloom.sinks.changelog import ChangelogTable
-from logloom.sinks.store import SnapshotStore
+from logloom.sinks.store import SnapshotStore, accumulate_counters
 from logloom.sources.ip_ranges import load_ip_ranges
 from logloom.streaming.sources import (
     DEFAULT_REDELIVERY_WINDOW, dedupe_redeliveries, stream_files, stream_messages,
@@ -157,15 +157,8 @@ class OrderPipeline:
                 if accepted.isEmpty():
                     return
                 orders.archive_orders(accepted, self.archive_path, batch_id)
-                run_id = f"{batch_id:012d}"
-                if run_id in self.counters.runs():
-                    return
                 deltas = orders.running_counters(orders.with_province(accepted, self.ranges))
-                current = self.counters.current()
-                merged = deltas if current is None else (
-                    current.unionByName(deltas).groupBy("metric", "key")
-                    .agg(F.sum("value").alias("value")))
-                self.counters.write(merged, run_id)
+                accumulate_counters(self.counters, deltas, batch_id)
             finally:
                 accepted.unpersist()
         finally:

@@ -96,3 +96,16 @@ def test_top_buyers_limit(spark, lines):
     located = orders.with_province(orders.clean_orders(messages(spark)), ranges)
     top = orders.top_buyers(located, 1).where(F.col("province") == "North").collect()
     assert [(r["rank"], r["user"]) for r in top] == [(1, "u1")]
+
+
+def test_accumulate_counters_is_idempotent_per_batch(spark, tmp_path):
+    from logloom.sinks.store import SnapshotStore, accumulate_counters
+    store = SnapshotStore(spark, str(tmp_path / "counters"), ["metric", "key"])
+    schema = "metric string, key string, value double"
+    first = spark.createDataFrame([("total", "", 2.5), ("category", "a", 2.5)], schema)
+    second = spark.createDataFrame([("total", "", 1.0), ("category", "b", 1.0)], schema)
+    accumulate_counters(store, first, 0)
+    accumulate_counters(store, second, 1)
+    replay = accumulate_counters(store, second, 1)
+    assert sorted(map(tuple, replay.collect())) == [
+        ("category", "a", 2.5), ("category", "b", 1.0), ("total", "", 3.5)]
