@@ -80,7 +80,11 @@ def label_agreement(profiles: DataFrame, labels: DataFrame) -> DataFrame:
 # --- demographic classifier -------------------------------------------------
 
 FEATURES = ("f_male", "f_female", "f_age1", "f_age2", "f_age3", "f_age4", "f_age5",
-            "f_known_share", "f_log_time", "f_log_apps")
+            "f_known_share", "f_log_time", "f_log_apps",
+            "f_lab_male", "f_lab_age1", "f_lab_age2", "f_lab_age3", "f_lab_age4", "f_lab_age5")
+
+#: Pseudo usage time (seconds) pulling label-derived app shares towards uniform.
+LABEL_SHARE_SMOOTHING = 600.0
 
 
 def usage_features(usage: DataFrame, weights: DataFrame) -> DataFrame:
@@ -106,6 +110,48 @@ def usage_features(usage: DataFrame, weights: DataFrame) -> DataFrame:
     return per_user.select("mdn", *cols)
 
 
+def label_share_features(usage: DataFrame, labels: DataFrame,
+                         smoothing: float = LABEL_SHARE_SMOOTHING) -> DataFrame:
+    """Per subscriber: usage-time weighted label shares of the apps they use.
+
+    Each app's share of male usage time and of each age band's usage time
+    is taken from the labelled subscribers, leaving each subscriber's own
+    usage out of the shares of the apps it uses (so its label does not leak
+    into its own features), and smoothed towards uniform by ``smoothing``
+    seconds.  Everything is aggregation and equi-joins on (mdn) and (app).
+    """
+    per_user = (with_app_number(usage).groupBy("mdn", "app_num")
+                .agg(F.sum("duration").alias("t")).where(F.col("t") > 0))
+    tagged = per_user.join(labels.select("mdn", "gender", "age_band"), "mdn", "left")
+    t = F.col("t").cast("double")
+    parts = {"g": F.when(F.col("gender").isNotNull(), t).otherwise(0.0),
+             "m": F.when(F.col("gender") == "M", t).otherwise(0.0),
+             "b": F.when(F.col("age_band").isNotNull(), t).otherwise(0.0)}
+    parts.update({f"a{i}": F.when(F.col("age_band") == i, t).otherwise(0.0) for i in range(1, 6)})
+    mine = tagged.select("mdn", "app_num", "t", *[v.alias(f"u_{k}") for k, v in parts.items()])
+    per_app = mine.groupBy("app_num").agg(*[F.sum(f"u_{k}").alias(f"s_{k}") for k in parts])
+    joined = mine.join(per_app, "app_num")
+
+    def share(num: str, den: str, prior: float) -> F.Column:
+        n = F.col(f"s_{num}") - F.col(f"u_{num}")
+        d = F.col(f"s_{den}") - F.col(f"u_{den}")
+        return (n + F.lit(smoothing * prior)) / (d + F.lit(smoothing))
+
+    shares = joined.select("mdn", "t", share("m", "g", 0.5).alias("lab_male"),
+                           *[share(f"a{i}", "b", 0.2).alias(f"lab_age{i}") for i in range(1, 6)])
+    names = ["lab_male"] + [f"lab_age{i}" for i in range(1, 6)]
+    sums = shares.groupBy("mdn").agg(F.sum("t").alias("_t"),
+                                     *[F.sum(F.col(n) * F.col("t")).alias(f"_{n}") for n in names])
+    return sums.select("mdn", *[(F.col(f"_{n}") / F.col("_t")).alias(f"f_{n}") for n in names])
+
+
+def model_features(usage: DataFrame, weights: DataFrame, labels: DataFrame) -> DataFrame:
+    """The full feature table: app-weight features and label-share features."""
+    defaults = {"f_lab_male": 0.5, **{f"f_lab_age{i}": 0.2 for i in range(1, 6)}}
+    return (usage_features(usage, weights)
+            .join(label_share_features(usage, labels), "mdn", "left").fillna(defaults))
+
+
 def train_and_score(features: DataFrame, labels: DataFrame, max_iter: int = 30):
     """Fit gender and age-band models on labelled subscribers.
 
@@ -153,7 +199,7 @@ def demographic_predictions(usage: DataFrame, weights: DataFrame,
     of re-aggregating the usage log.
     """
     checkpoint_root(usage.sparkSession)
-    features = usage_features(usage, weights).checkpoint()
+    features = model_features(usage, weights, labels).checkpoint()
     gender_model, age_model = train_and_score(features, labels)
     unlabelled = features.join(labels.select("mdn"), "mdn", "left_anti")
     return score(unlabelled, gender_model, age_model)

@@ -1,5 +1,7 @@
 """Queries without an exact SQL statement, checked against brute force on sf0.01."""
 
+import os
+
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
@@ -115,18 +117,21 @@ def test_total_quantiles_within_rank_error(spark, tables):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_classifier_beats_majority_on_held_out_subscribers(spark, tables):
+def test_classifier_beats_majority_on_held_out_subscribers(spark, data_root):
+    # The larger tables give a few hundred held-out subscribers.
+    tables = os.path.join(data_root, "sf0.1")
     usage = profiles.kept_usage(profiles._usage(spark, tables))
-    features = labels.usage_features(usage, profiles._weights(spark, tables)).cache()
     known = labels._labels(spark, tables).where(F.col("gender").isNotNull())
     held_out = F.abs(F.hash("mdn")) % 5 == 0
     train, test = known.where(~held_out), known.where(held_out)
+    # Label-derived features see only the training labels.
+    features = labels.model_features(usage, profiles._weights(spark, tables), train).cache()
     gender_model, age_model = labels.train_and_score(features, train)
     scored = labels.score(features.join(test.select("mdn"), "mdn"), gender_model, age_model)
     judged = scored.join(test.select("mdn", "gender"), "mdn")
     n = judged.count()
     correct = judged.where(F.col("predicted_gender") == F.col("gender")).count()
     majority = max(test.groupBy("gender").count().collect(), key=lambda r: r["count"])["count"]
-    assert n >= 20
+    assert n >= 200
     assert correct / n > majority / test.count()
     features.unpersist()
