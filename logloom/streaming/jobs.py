@@ -180,6 +180,40 @@ class OrderPipeline:
         return orders.read_archive(self.spark, self.archive_path)
 
 
+# --- per micro-batch offset audit ---------------------------------------------
+
+AUDIT_SCHEMA = ("topic string, partition int, from_offset bigint, until_offset bigint, "
+                "messages bigint, batch_id bigint")
+
+
+class OffsetAudit:
+    """For each micro-batch: the offset range and message count per topic partition.
+
+    Only partitions that delivered rows in the batch appear.  Each batch is
+    written to its own ``batch_id=<n>`` folder, so a replay rewrites it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("topic", "partition")
+         .agg(F.min("offset").alias("from_offset"), F.max("offset").alias("until_offset"),
+              F.count(F.lit(1)).alias("messages"))
+         .write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}"))
+
+    def start(self, messages: DataFrame, checkpoint: str,
+              trigger: str | None = None) -> StreamingQuery:
+        writer = messages.select("topic", "partition", "offset").writeStream.foreachBatch(
+            self.process)
+        return _start(writer, checkpoint, trigger)
+
+    def table(self) -> DataFrame:
+        return self.spark.read.schema(AUDIT_SCHEMA).option("basePath", self.path).parquet(
+            f"{self.path}/batch_id=*")
+
+
 # --- jobs over a folder of tables -----------------------------------------------
 
 def _run_to_table(spark: SparkSession, updates: DataFrame, key: list[str], schema: str,

@@ -93,3 +93,22 @@ def test_landing_holds_each_message_once(spark, small_tables, tmp_path):
     keys = landed.groupBy("topic", "partition", "offset").count()
     assert keys.where("count > 1").count() == 0
     assert landed.count() == keys.count()
+
+
+def test_offset_audit_per_micro_batch(spark, small_tables, tmp_path):
+    tables = str(tmp_path / "tables")
+    folder, chunks = split_table(spark, table_path(small_tables, "text_messages"), tables,
+                                 "text_messages", 2, order_col="ts")
+    audit = jobs.OffsetAudit(spark, str(tmp_path / "audit"))
+    checkpoint = str(tmp_path / "checkpoint")
+    for chunk in chunks:
+        chunk.write.mode("append").parquet(folder)
+        audit.start(jobs.stream_messages(spark, folder), checkpoint).awaitTermination()
+    rows = audit.table().collect()
+    assert sorted({r["batch_id"] for r in rows}) == [0, 1]
+    for batch_id, chunk in enumerate(chunks):
+        expected = {(r[0], r[1]): (r[2], r[3], r[4]) for r in chunk.groupBy("topic", "partition")
+                    .agg(F.min("offset"), F.max("offset"), F.count(F.lit(1))).collect()}
+        got = {(r["topic"], r["partition"]): (r["from_offset"], r["until_offset"], r["messages"])
+               for r in rows if r["batch_id"] == batch_id}
+        assert got == expected
