@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from logloom.functions.ip import ip_number, is_strict_ipv4
 from logloom.functions.numbers import finite_decimal, finite_float
 from logloom.functions.text import piece, split_fields, with_split
+from logloom.functions.time import interval_start, utc_date, utc_hour, utc_hour_of_day
 from logloom.operators.range_lookup import BucketedRanges
 from logloom.operators.ranking import top_n_per_group
 from logloom.session import job_folder, table_path
@@ -120,7 +121,7 @@ def total_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def reject_summary(validated: DataFrame) -> DataFrame:
     """Rejected messages per topic, arrival hour and reason."""
     return (validated.where(F.col("reject_reason").isNotNull())
-            .groupBy("topic", F.date_trunc("hour", "ts").alias("hour"),
+            .groupBy("topic", utc_hour("ts").alias("hour"),
                      F.col("reject_reason").alias("reason"))
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -149,9 +150,7 @@ def running_counters(located: DataFrame) -> DataFrame:
 
 def batch_start(ts: Column | str, seconds: int) -> Column:
     """Start of the epoch-aligned ``seconds``-long interval holding ``ts``."""
-    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
-    step = F.lit(seconds * 1_000_000).cast("bigint")
-    return F.timestamp_micros(micros - F.pmod(micros, step))
+    return interval_start(ts, seconds)
 
 
 def counter_snapshots(located: DataFrame, seconds: int = 10) -> DataFrame:
@@ -173,9 +172,9 @@ def counter_snapshots(located: DataFrame, seconds: int = 10) -> DataFrame:
 
 def with_arrival_hour(orders: DataFrame, time_col: str = "ts") -> DataFrame:
     """Add UTC year, month, day and hour of ``time_col`` as archive partitions."""
-    t = F.col(time_col)
-    return (orders.withColumn("year", F.year(t)).withColumn("month", F.month(t))
-            .withColumn("day", F.dayofmonth(t)).withColumn("hour", F.hour(t)))
+    day = utc_date(time_col)
+    return (orders.withColumn("year", F.year(day)).withColumn("month", F.month(day))
+            .withColumn("day", F.dayofmonth(day)).withColumn("hour", utc_hour_of_day(time_col)))
 
 
 ARCHIVE_SCHEMA = ("topic string, partition int, offset bigint, user string, ip_num bigint, "
@@ -262,7 +261,7 @@ def revenue_by_province_category_job(spark: SparkSession, tables_dir: str) -> Da
 
 def hourly_revenue_by_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue and orders per arrival hour and category."""
-    hourly = _clean(spark, tables_dir).withColumn("hour", F.date_trunc("hour", "ts"))
+    hourly = _clean(spark, tables_dir).withColumn("hour", utc_hour("ts"))
     return revenue_and_orders_by(hourly, "hour", "category")
 
 

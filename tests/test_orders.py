@@ -109,3 +109,20 @@ def test_accumulate_counters_is_idempotent_per_batch(spark, tmp_path):
     replay = accumulate_counters(store, second, 1)
     assert sorted(map(tuple, replay.collect())) == [
         ("category", "a", 2.5), ("category", "b", 1.0), ("total", "", 3.5)]
+
+
+def test_hours_do_not_depend_on_session_time_zone(spark, tmp_path):
+    def results():
+        clean = orders.clean_orders(messages(spark))
+        hourly = clean.groupBy(orders.batch_start("ts", 3600).alias("h")).count()
+        parts = orders.with_arrival_hour(clean).select("year", "month", "day", "hour")
+        return sorted(map(tuple, hourly.collect())), sorted(map(tuple, parts.collect()))
+
+    utc = results()
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert results() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert utc[1][0] == (2026, 3, 2, 10)
