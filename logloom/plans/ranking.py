@@ -12,6 +12,8 @@ one chosen subject, and per-subject output folders.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,11 +91,11 @@ def distinct_subjects(visits: DataFrame) -> DataFrame:
     return visits.select("subject").distinct()
 
 
-#: Top-n teachers per subject as SQL over the temporary view ``visits``;
-#: ``:n`` is bound as a named parameter.
+#: Top-n teachers per subject as SQL over a temporary view of visits, named
+#: by ``{visits}``; ``:n`` is bound as a named parameter.
 TOP_TEACHERS_SPARK_SQL = """
 WITH counts AS (
-  SELECT subject, teacher, count(*) AS cnts FROM visits GROUP BY subject, teacher
+  SELECT subject, teacher, count(*) AS cnts FROM {visits} GROUP BY subject, teacher
 ), ranked AS (
   SELECT subject, teacher, cnts,
          row_number() OVER (PARTITION BY subject ORDER BY cnts DESC, teacher) AS rk
@@ -104,9 +106,17 @@ SELECT subject, teacher, cnts, CAST(rk AS INT) AS rk FROM ranked WHERE rk <= :n
 
 
 def top_teachers_sql(spark: SparkSession, visits: DataFrame, n: int = 2) -> DataFrame:
-    """``top_teachers`` expressed as SQL text over a temporary view."""
-    visits.createOrReplaceTempView("visits")
-    return spark.sql(TOP_TEACHERS_SPARK_SQL, args={"n": n})
+    """``top_teachers`` expressed as SQL text over a temporary view.
+
+    The view gets a name of its own per call and is dropped once the query is
+    analysed, so concurrent callers on one session do not see each other's.
+    """
+    view = f"visits_{uuid.uuid4().hex}"
+    visits.createOrReplaceTempView(view)
+    try:
+        return spark.sql(TOP_TEACHERS_SPARK_SQL.format(visits=view), args={"n": n})
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def write_rankings_by_subject(ranked: DataFrame, path: str) -> None:
