@@ -63,24 +63,29 @@ def bounded_integer(col: Column | str, pattern: str = SIGNED_DIGITS_TEXT,
     return F.when(matches(c, pattern), c.try_cast(type_name))
 
 
-def round_half_away_3(col: Column | str) -> Column:
-    """Round to three decimals on the exact binary value, ties away from zero.
+def round_half_away_3_sql(x: str) -> str:
+    """SQL text rounding the double expression ``x`` to three decimals, ties away from zero.
 
     ``round`` in Spark works on the decimal text of a double, so 0.1235
     (stored just below the half) would become 0.124.  Here the magnitude is
     split into a high part with at most 26 significant bits below its leading
     bit and the exact remainder; both scale by 1000 without rounding error,
-    so the sign of ``scaled - (k + 0.5)`` decides the tie exactly.
+    so the sign of ``scaled - (k + 0.5)`` decides the tie exactly.  Null, NaN
+    and infinities pass through; zero (of either sign) becomes +0.0.
+
+    Written as SQL text so the whole expression crosses into the JVM in one
+    call: built from Column objects it takes hundreds of round trips.
     """
-    x = _c(col).cast("double")
-    ax = F.abs(x)
-    scale = F.pow(F.lit(2.0), F.lit(26) - F.greatest(F.floor(F.log2(ax)), F.lit(0)))
-    k = F.floor(ax * 1000).cast("double")
-    hi = F.floor(ax * scale).cast("double") / scale
-    up = ((hi * 1000 - (k + 0.5)) + (ax - hi) * 1000 >= 0).cast("double")
-    magnitude = (k + up) / 1000
-    # Null, NaN and infinities pass through; zero becomes +0.0; otherwise the
-    # sign is restored (adding 0.0 turns a negative zero into +0.0).
-    return (F.when(~(ax < F.lit(_INF)) | (ax == 0),
-                   F.when(ax == 0, F.lit(0.0)).otherwise(x))
-            .otherwise(F.signum(x) * magnitude + 0.0))
+    ax = f"abs({x})"
+    scale = f"power(2.0D, 26 - greatest(floor(log2({ax})), 0))"
+    k = f"CAST(floor({ax} * 1000) AS DOUBLE)"
+    hi = f"(CAST(floor({ax} * {scale}) AS DOUBLE) / {scale})"
+    up = f"CAST((({hi} * 1000 - ({k} + 0.5D)) + ({ax} - {hi}) * 1000) >= 0 AS DOUBLE)"
+    return (f"CASE WHEN NOT ({ax} < CAST('Infinity' AS DOUBLE)) OR {ax} = 0 "
+            f"THEN (CASE WHEN {ax} = 0 THEN 0.0D ELSE {x} END) "
+            f"ELSE signum({x}) * (({k} + {up}) / 1000) + 0.0D END")
+
+
+def round_half_away_3(col: str) -> Column:
+    """Round column ``col`` to three decimals on its exact binary value, ties away from zero."""
+    return F.expr(round_half_away_3_sql(f"CAST(`{col}` AS DOUBLE)"))

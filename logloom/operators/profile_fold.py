@@ -27,27 +27,35 @@ DEFAULT_PRIOR = {"male": 0.5, "female": 0.5, "age1": 0.2, "age2": 0.2,
                  "age3": 0.2, "age4": 0.2, "age5": 0.2}
 
 
-def _sum(cols: list[Column]) -> Column:
-    total = cols[0]
-    for c in cols[1:]:
-        total = total + c
-    return total
+def _sum(terms: list[str]) -> str:
+    return "(" + " + ".join(terms) + ")" if len(terms) > 1 else terms[0]
 
 
-def _apply(acc: Column, app: Column, names: tuple[str, ...]) -> list[Column]:
-    t = app["t"]
-    d = _sum([acc[n] for n in names]) + _sum([app[n] for n in names]) * t
-    return [F.when(d != 0, (acc[n] + app[n] * t) / d).otherwise(acc[n]).alias(n)
+def _apply(names: tuple[str, ...]) -> list[str]:
+    d = f"({_sum([f'acc.{n}' for n in names])} + {_sum([f'a.{n}' for n in names])} * a.t)"
+    return [f"'{n}', CASE WHEN {d} <> 0 THEN (acc.{n} + a.{n} * a.t) / {d} ELSE acc.{n} END"
             for n in names]
 
 
-def fold_profile(prior: Column, apps: Column) -> Column:
-    """Apply ``apps`` (array of structs ``t`` plus the seven weights) to ``prior``.
+def fold_profile_sql(prior: str, apps: str) -> str:
+    """SQL text folding the array ``apps`` (structs ``t`` plus the seven weights) into ``prior``.
 
-    ``prior`` is a struct of the seven values; the result is a struct of the
-    same shape.
+    ``prior`` is a struct of the seven values; the result has the same shape.
+    A null ``apps`` leaves the prior as it is.  Sums add left to right, as
+    the step is defined.  The expression is SQL text so it reaches the JVM in
+    one call.
     """
-    def step(acc: Column, app: Column) -> Column:
-        return F.struct(*_apply(acc, app, GENDER), *_apply(acc, app, AGES))
+    step = "named_struct(" + ", ".join(_apply(GENDER) + _apply(AGES)) + ")"
+    return (f"CASE WHEN {apps} IS NULL THEN {prior} "
+            f"ELSE aggregate({apps}, {prior}, (acc, a) -> {step}) END")
 
-    return F.aggregate(apps, prior, step)
+
+def default_prior_sql() -> str:
+    """SQL text of the default prior struct."""
+    return "named_struct(" + ", ".join(
+        f"'{n}', {DEFAULT_PRIOR[n]!r}D" for n in PROFILE_VALUES) + ")"
+
+
+def fold_profile(prior: str, apps: str) -> Column:
+    """Column folding array column ``apps`` into struct column ``prior`` (null: default)."""
+    return F.expr(fold_profile_sql(f"coalesce(`{prior}`, {default_prior_sql()})", f"`{apps}`"))

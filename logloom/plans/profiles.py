@@ -249,11 +249,7 @@ def refresh_from_totals(totals: DataFrame, weights: DataFrame, priors: DataFrame
         .alias("apps"))
     aligned = priors.select("mdn", F.struct(*PROFILE_VALUES).alias("prior")).join(
         apps, "mdn", "full")
-    default = F.struct(*[F.lit(DEFAULT_PRIOR[c]).alias(c) for c in PROFILE_VALUES])
-    prior = F.coalesce(F.col("prior"), default)
-    no_apps = F.array().cast(apps.schema["apps"].dataType)
-    folded = aligned.select("mdn", fold_profile(
-        prior, F.coalesce(F.col("apps"), no_apps)).alias("_p"))
+    folded = aligned.select("mdn", fold_profile("prior", "apps").alias("_p"))
     return round_profiles(folded.select("mdn", *[F.col(f"_p.{c}").alias(c)
                                                  for c in PROFILE_VALUES]))
 
