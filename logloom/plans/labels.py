@@ -158,24 +158,29 @@ def train_and_score(features: DataFrame, labels: DataFrame, max_iter: int = 30):
     Returns ``(gender_model, age_model)``.  Training and scoring are
     Spark ML pipelines, distributed over the feature table.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
+    # One feature preparation for both models; the scaler is unsupervised, so
+    # fitting it on every subscriber leaks no label.
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_raw")
-    scaler = StandardScaler(inputCol="_raw", outputCol="features")
+    scaler = StandardScaler(inputCol="_raw", outputCol="features").fit(
+        assembler.transform(features))
     joined = features.join(labels.select("mdn", "gender", "age_band"), "mdn", "left")
-    gender_train = joined.where(F.col("gender").isNotNull()).withColumn(
+    prepared = scaler.transform(assembler.transform(joined))
+    gender_train = prepared.where(F.col("gender").isNotNull()).withColumn(
         "label", (F.col("gender") == "M").cast("double"))
-    age_train = joined.where(F.col("age_band").isNotNull()).withColumn(
+    age_train = prepared.where(F.col("age_band").isNotNull()).withColumn(
         "label", (F.col("age_band") - 1).cast("double"))
-    gender_model = Pipeline(stages=[assembler, scaler, LogisticRegression(
+    gender_lr = LogisticRegression(
         maxIter=max_iter, regParam=0.01, probabilityCol="_gp", rawPredictionCol="_gr",
-        predictionCol="_gpred")]).fit(gender_train)
-    age_model = Pipeline(stages=[assembler, scaler, LogisticRegression(
+        predictionCol="_gpred").fit(gender_train)
+    age_lr = LogisticRegression(
         maxIter=max_iter, regParam=0.01, family="multinomial", probabilityCol="_ap",
-        rawPredictionCol="_ar", predictionCol="_apred")]).fit(age_train)
-    return gender_model, age_model
+        rawPredictionCol="_ar", predictionCol="_apred").fit(age_train)
+    return (PipelineModel(stages=[assembler, scaler, gender_lr]),
+            PipelineModel(stages=[assembler, scaler, age_lr]))
 
 
 def score(features: DataFrame, gender_model, age_model) -> DataFrame:
