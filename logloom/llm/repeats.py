@@ -284,6 +284,17 @@ def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
             .select("row", cut("row.text", "spans").alias("cut")).select("row.*", "cut.*"))
 
 
+def as_text(kept: Column) -> Column:
+    """Remaining bytes as text; characters that a cut went through are left out."""
+
+    @F.arrow_udf("string")
+    def decoded(values: pa.Array) -> pa.Array:
+        return pa.array([None if v is None else v.decode("utf-8", "ignore")
+                         for v in values.to_pylist()], pa.string())
+
+    return decoded(kept)
+
+
 def repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without any passage of 400 bytes that occurs twice."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

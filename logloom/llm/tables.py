@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.session import table_path
+from logloom.session import checkpoint_root, table_path
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Table ``name``; also makes sure that the session can write checkpoints."""
+    checkpoint_root(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 
