@@ -44,6 +44,6 @@ def parse_utc_compact(text: Column | str) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(t, start, length).try_cast("int")
 
-    return F.when(t.rlike(r"\A[0-9]{14}\z"), F.try_make_timestamp(
+    return F.when(t.rlike(r"\A[0-9]{12}[0-5][0-9]\z"), F.try_make_timestamp(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
         part(13, 2).cast("decimal(16,6)"), F.lit("UTC")))

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import checkpoint_root
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -49,13 +51,13 @@ def positions_within_groups(df: DataFrame, group: Sequence[str],
     """
     order_cols = _cols(order)
     group_cols = _cols(group)
-    # A fixed partition count keeps adaptive execution from coalescing the
-    # range partitions differently for the two readers of the same stage.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(tasks, *group_cols, *order_cols)
+    # Both readers below need the same range boundaries, which a second sort
+    # would draw anew; so the numbered rows are written once.
+    checkpoint_root(df.sparkSession)
+    ordered = (df.repartitionByRange(*group_cols, *order_cols)
                .sortWithinPartitions(*group_cols, *order_cols)
                .withColumn("_task", F.spark_partition_id())
-               .withColumn("_seq", F.monotonically_increasing_id()))
+               .withColumn("_seq", F.monotonically_increasing_id()).checkpoint())
     # One row per (group, task): how many of the group's rows the task holds
     # and where they start.  Earlier tasks hold earlier rows of the group.
     chunks = ordered.groupBy(*group, "_task").agg(

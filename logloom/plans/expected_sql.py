@@ -53,6 +53,7 @@ _VISITS = f"""(SELECT split_part(p[3], '.', 1) AS subject, p[4] AS teacher
 _VISIT_COUNTS = f"(SELECT subject, teacher, count(*) AS cnts FROM {_VISITS} GROUP BY ALL)"
 
 VISIT_RECORDS = f"SELECT subject, teacher FROM {_VISITS}"
+DISTINCT_SUBJECTS = f"SELECT DISTINCT subject FROM {_VISITS}"
 VISIT_COUNTS = f"SELECT subject, teacher, cnts FROM {_VISIT_COUNTS}"
 TOP_TWO_TEACHERS = f"""SELECT subject, teacher, cnts,
   CAST(row_number() OVER (PARTITION BY subject ORDER BY cnts DESC, teacher) AS INTEGER) AS rk

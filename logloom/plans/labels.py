@@ -197,7 +197,7 @@ def score(features: DataFrame, gender_model, age_model) -> DataFrame:
 
 def demographic_predictions(usage: DataFrame, weights: DataFrame,
                             labels: DataFrame) -> DataFrame:
-    """Predicted demographics of subscribers with usage but no label.
+    """Predicted demographics of subscribers with usage but no known gender or age band.
 
     The feature table is computed once and checkpointed to the shared
     checkpoint folder: both model fits and the scoring read it back instead
@@ -206,7 +206,8 @@ def demographic_predictions(usage: DataFrame, weights: DataFrame,
     checkpoint_root(usage.sparkSession)
     features = model_features(usage, weights, labels).checkpoint()
     gender_model, age_model = train_and_score(features, labels)
-    unlabelled = features.join(labels.select("mdn"), "mdn", "left_anti")
+    known = labels.where("gender IS NOT NULL OR age_band IS NOT NULL").select("mdn")
+    unlabelled = features.join(known, "mdn", "left_anti")
     return score(unlabelled, gender_model, age_model)
 
 

@@ -51,7 +51,7 @@ def validate_orders(messages: DataFrame, dedupe=distinct_messages) -> DataFrame:
 def clean_orders(messages: DataFrame, dedupe=distinct_messages) -> DataFrame:
     """Accepted messages, typed, with their line total; one row per message.
 
-    ``dedupe`` removes repeat deliveries; streams pass a watermark-bounded one.
+    ``dedupe`` removes repeat deliveries; streams pass one that keeps state.
     """
     fields = F.col("_f")
     parsed = (with_split(messages, "value", " ")

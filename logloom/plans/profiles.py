@@ -17,6 +17,7 @@ the exact binary value and upserts it into the store.
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -315,19 +316,20 @@ def daily_usage_totals(usage: DataFrame) -> DataFrame:
 
 def run_daily_refreshes(store: ProfileStore, usage: DataFrame, weights: DataFrame,
                         seed_priors: DataFrame) -> DataFrame:
-    """One refresh per landing day in date order, each seeded by the previous run.
+    """One refresh per landing day without one, in date order, each seeded by the run before.
 
-    The usage log is read once: it is reduced to totals per (day, mdn, app)
+    A store that is used again gets runs for its new days only.  The usage log
+    is read once: it is reduced to totals per (day, mdn, app)
     and written beside the store, partitioned by day, so each run reads only
     its own day.  The list of days is the only thing brought to the driver.
     Every run reads the previous snapshot back from the store, which also
     cuts the lineage between runs.
     """
     spark = store.spark
-    by_day = f"{store.path}/_usage_by_day"
-    if not is_committed(spark, by_day):
-        (daily_usage_totals(usage).hint("rebalance", "log_date").write.mode("overwrite")
-         .partitionBy("log_date").parquet(by_day))
+    by_day = f"{store.path}/_usage_by_day/{uuid.uuid4().hex}"
+    new = ~F.col("log_date").cast("string").isin(store.runs())
+    (daily_usage_totals(usage.where(new)).hint("rebalance", "log_date").write
+     .partitionBy("log_date").parquet(by_day))
     totals = spark.read.schema(
         "mdn string, app_id string, total_duration bigint, use_count bigint, log_date date"
     ).parquet(by_day)
@@ -466,7 +468,7 @@ def profile_refresh_job(spark: SparkSession, tables_dir: str, run_id: str = "ref
 
 def _export_time(usage: DataFrame):
     """Write time of exported cells: the day after the last landing day."""
-    last = usage.agg(F.max("log_date")).collect()[0][0]
+    last = usage.select("log_date").agg(F.max("log_date")).collect()[0][0]
     return None if last is None else datetime.datetime.combine(
         last + datetime.timedelta(days=1), datetime.time())
 

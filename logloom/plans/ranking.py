@@ -158,6 +158,11 @@ def visit_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _visits(spark, tables_dir)
 
 
+def distinct_subjects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The subjects that occur in the URL log."""
+    return distinct_subjects(_visits(spark, tables_dir))
+
+
 def visit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits per subject and teacher."""
     return count_visits(_visits(spark, tables_dir))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,14 +42,15 @@ def build_session(master: str | None = None, app_name: str = "logloom",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run or a test) is a fresh folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``, or, in a session without one,
+    a folder of the warehouse, which all executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = tempfile.mkdtemp(prefix="logloom-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/logloom_jobs"
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -1,8 +1,9 @@
 """Versioned table stores on a shared file system.
 
 ``SnapshotStore`` keeps one complete copy of a keyed table per run id, under
-``<path>/run_id=<id>/``.  A run is committed when its folder holds
-``_SUCCESS``; the current table is the committed run with the greatest id.
+``<path>/run_id=<id>/``.  A run is committed by an entry in ``<path>/_commits``
+after its table is written; entries are numbered, and the table of the last one
+is current whatever its id.
 Writing a run id that is already committed does nothing, so a rerun changes
 nothing, and a failed run never becomes current.
 """
@@ -47,10 +48,16 @@ class SnapshotStore:
         return f"{self.path}/run_id={run_id}"
 
     def runs(self) -> list[str]:
-        """Committed run ids in ascending order."""
-        names = list_folders(self.spark, self.path, "run_id=")
-        return [n.split("=", 1)[1] for n in names
-                if is_committed(self.spark, f"{self.path}/{n}")]
+        """Committed run ids in the order of their commits."""
+        folder, fs = _fs(self.spark, f"{self.path}/_commits")
+        if not fs.exists(folder):
+            return []
+        return [name.split(".", 1)[1] for name in
+                sorted(status.getPath().getName() for status in fs.listStatus(folder))]
+
+    def _commit(self, run_id: str, number: int) -> None:
+        entry, fs = _fs(self.spark, f"{self.path}/_commits/{number:012d}.{run_id}")
+        fs.create(entry, False).close()
 
     def read(self, run_id: str) -> DataFrame:
         """The table as committed by ``run_id``."""
@@ -63,8 +70,10 @@ class SnapshotStore:
 
     def write(self, table: DataFrame, run_id: str) -> DataFrame:
         """Commit ``table`` as run ``run_id`` unless that run is committed."""
-        if run_id not in self.runs():
+        runs = self.runs()
+        if run_id not in runs:
             table.write.mode("overwrite").parquet(self._run_path(run_id))
+            self._commit(run_id, len(runs))
         return self.read(run_id)
 
     def upsert(self, rows: DataFrame, run_id: str) -> DataFrame:
@@ -93,9 +102,10 @@ def accumulate_counters(store: SnapshotStore, deltas: DataFrame, batch_id: int,
     snapshot costs the number of counters, not the number of events.
     """
     run_id = f"{batch_id:012d}"
-    if run_id in store.runs():
+    runs = store.runs()
+    if run_id in runs:
         return store.read(run_id)
-    current = store.current()
+    current = store.read(runs[-1]) if runs else None
     merged = deltas if current is None else current.unionByName(deltas)
     totals = merged.groupBy(*store.key).agg(F.sum(value).alias(value))
     return store.write(totals, run_id)

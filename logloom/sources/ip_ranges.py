@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.numbers import SIGNED_DIGITS_TEXT, bounded_integer
-from logloom.functions.text import piece, with_split
+from logloom.functions.text import piece
 from logloom.sources.lines import read_lines
 
 
@@ -23,7 +23,9 @@ class RangeTableError(ValueError):
 def parse_ip_ranges(lines: DataFrame) -> DataFrame:
     """(start_ip, end_ip, province) per distinct well-formed range line."""
     fields = F.col("_f")
-    parsed = with_split(lines, "value", "|").select(
+    # Fields may be empty up to the line's end, so all of them are kept.
+    split = lines.select(F.inline(F.array(F.struct(F.split("value", r"\|").alias("_f")))))
+    parsed = split.select(
         bounded_integer(piece(fields, 2), SIGNED_DIGITS_TEXT).alias("start_ip"),
         bounded_integer(piece(fields, 3), SIGNED_DIGITS_TEXT).alias("end_ip"),
         piece(fields, 6).alias("province"),

@@ -21,9 +21,7 @@ from logloom.session import job_folder, table_path
 from logloom.sinks.changelog import ChangelogTable
 from logloom.sinks.store import SnapshotStore, accumulate_counters
 from logloom.sources.ip_ranges import load_ip_ranges
-from logloom.streaming.sources import (
-    DEFAULT_REDELIVERY_WINDOW, dedupe_redeliveries, stream_files, stream_messages,
-)
+from logloom.streaming.sources import dedupe_redeliveries, stream_files, stream_messages
 
 
 def _no_dedupe(df: DataFrame) -> DataFrame:
@@ -75,31 +73,27 @@ def usage_totals_stream(lines: DataFrame) -> DataFrame:
     return profiles.usage_totals(profiles.kept_usage(profiles.usage_records(lines)))
 
 
-def word_counts_stream(messages: DataFrame,
-                       window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def word_counts_stream(messages: DataFrame) -> DataFrame:
     """Running occurrences per word from a stream of chat messages."""
-    distinct = dedupe_redeliveries(window)(messages)
+    distinct = dedupe_redeliveries(messages)
     return words.word_counts(words.explode_words(distinct, dedupe=_no_dedupe))
 
 
-def batch_word_counts_stream(messages: DataFrame, seconds: int = 10,
-                             window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def batch_word_counts_stream(messages: DataFrame, seconds: int = 10) -> DataFrame:
     """Occurrences per word per epoch-aligned arrival interval.
 
-    Grouping on an event-time window of the arrival time lets the watermark
-    retire finished intervals from the state.
+    Intervals stay open: a message that is read late still counts where it arrived.
     """
-    distinct = dedupe_redeliveries(window)(messages)
+    distinct = dedupe_redeliveries(messages)
     exploded = words.explode_words(distinct, "ts", dedupe=_no_dedupe)
     return (exploded.groupBy(F.window("ts", f"{seconds} seconds"), "word")
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(F.col("window.start").alias("batch_start"), "word", "cnt"))
 
 
-def purchase_rollup_stream(messages: DataFrame, seconds: int = 20,
-                           window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def purchase_rollup_stream(messages: DataFrame, seconds: int = 20) -> DataFrame:
     """Combined purchase quantities per arrival interval and key."""
-    records = purchases.purchase_records(dedupe_redeliveries(window)(messages),
+    records = purchases.purchase_records(dedupe_redeliveries(messages),
                                          dedupe=_no_dedupe)
     windowed = records.withColumn("_w", F.window("ts", f"{seconds} seconds"))
     rolled = purchases.combine_quantities(windowed, "_w", *purchases.PURCHASE_KEY)
@@ -107,20 +101,18 @@ def purchase_rollup_stream(messages: DataFrame, seconds: int = 20,
                          "quantity_concat", "quantity_sum")
 
 
-def revenue_counters_stream(messages: DataFrame, ranges: BucketedRanges,
-                            window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def revenue_counters_stream(messages: DataFrame, ranges: BucketedRanges) -> DataFrame:
     """Running revenue counters (metric, key, value) from a stream of orders."""
-    clean = orders.clean_orders(messages, dedupe=dedupe_redeliveries(window))
+    clean = orders.clean_orders(messages, dedupe=dedupe_redeliveries)
     return orders.running_counters(orders.with_province(clean, ranges))
 
 
-def landing_stream(*message_streams: DataFrame,
-                   window: str = DEFAULT_REDELIVERY_WINDOW) -> DataFrame:
+def landing_stream(*message_streams: DataFrame) -> DataFrame:
     """The union of message streams with each message kept once."""
     union = reduce(DataFrame.unionByName,
                    [m.select("topic", "partition", "offset", "ts", "value")
                     for m in message_streams])
-    return dedupe_redeliveries(window)(union)
+    return dedupe_redeliveries(union)
 
 
 # --- the order pipeline -------------------------------------------------------
@@ -164,9 +156,8 @@ class OrderPipeline:
         finally:
             batch.unpersist()
 
-    def start(self, messages: DataFrame, checkpoint: str, trigger: str | None = None,
-              window: str = DEFAULT_REDELIVERY_WINDOW) -> StreamingQuery:
-        distinct = dedupe_redeliveries(window)(
+    def start(self, messages: DataFrame, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+        distinct = dedupe_redeliveries(
             messages.select("topic", "partition", "offset", "ts", "value"))
         writer = distinct.writeStream.foreachBatch(self.process)
         return _start(writer, checkpoint, trigger)
@@ -246,6 +237,19 @@ def running_province_hits_job(spark: SparkSession, tables_dir: str,
                          "running_province_hits", folder)
 
 
+def running_hourly_hits_job(spark: SparkSession, tables_dir: str,
+                            folder: str | None = None) -> DataFrame:
+    """Stream the access log and return hits per request hour and province.
+
+    A hit counts in its hour however late it comes, also in hours reported before.
+    """
+    lines = stream_files(spark, table_path(tables_dir, "access_log"), "value string")
+    located = _ranges(spark, tables_dir).lookup(geo.parse_hits(lines), "ip_num")
+    return _run_to_table(spark, geo.hourly_hits_by_province(located), ["hour", "province"],
+                         "hour timestamp, province string, hits bigint",
+                         "running_hourly_hits", folder)
+
+
 def running_usage_totals_job(spark: SparkSession, tables_dir: str,
                              folder: str | None = None) -> DataFrame:
     """Stream the usage log and return running totals per subscriber and app."""
@@ -257,17 +261,19 @@ def running_usage_totals_job(spark: SparkSession, tables_dir: str,
 
 
 def running_word_counts_job(spark: SparkSession, tables_dir: str,
-                            folder: str | None = None) -> DataFrame:
+                            folder: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Stream chat messages and return running word counts."""
-    messages = stream_messages(spark, table_path(tables_dir, "text_messages"))
+    messages = stream_messages(spark, table_path(tables_dir, "text_messages"), files_per_batch)
     return _run_to_table(spark, word_counts_stream(messages), ["word"],
                          "word string, cnt bigint", "running_word_counts", folder)
 
 
 def batch_word_counts_job(spark: SparkSession, tables_dir: str,
-                          folder: str | None = None) -> DataFrame:
+                          folder: str | None = None,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Stream chat messages and return word counts per 10-second arrival batch."""
-    messages = stream_messages(spark, table_path(tables_dir, "text_messages"))
+    messages = stream_messages(spark, table_path(tables_dir, "text_messages"), files_per_batch)
     return _run_to_table(spark, batch_word_counts_stream(messages, 10),
                          ["batch_start", "word"],
                          "batch_start timestamp, word string, cnt bigint",
@@ -275,9 +281,10 @@ def batch_word_counts_job(spark: SparkSession, tables_dir: str,
 
 
 def batch_purchase_rollup_job(spark: SparkSession, tables_dir: str,
-                              folder: str | None = None) -> DataFrame:
+                              folder: str | None = None,
+                              files_per_batch: int | None = None) -> DataFrame:
     """Stream purchases and return the roll-up per 20-second arrival batch."""
-    messages = stream_messages(spark, table_path(tables_dir, "purchase_messages"))
+    messages = stream_messages(spark, table_path(tables_dir, "purchase_messages"), files_per_batch)
     return _run_to_table(
         spark, purchase_rollup_stream(messages, 20),
         ["batch_start", *purchases.PURCHASE_KEY],
@@ -287,29 +294,32 @@ def batch_purchase_rollup_job(spark: SparkSession, tables_dir: str,
 
 
 def running_revenue_job(spark: SparkSession, tables_dir: str,
-                        folder: str | None = None) -> DataFrame:
+                        folder: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Stream order messages and return running revenue counters."""
-    messages = stream_messages(spark, table_path(tables_dir, "order_messages"))
+    messages = stream_messages(spark, table_path(tables_dir, "order_messages"), files_per_batch)
     return _run_to_table(spark, revenue_counters_stream(messages, _ranges(spark, tables_dir)),
                          ["metric", "key"], "metric string, key string, value double",
                          "running_revenue", folder)
 
 
 def order_stream_job(spark: SparkSession, tables_dir: str,
-                     folder: str | None = None) -> DataFrame:
+                     folder: str | None = None,
+                     files_per_batch: int | None = None) -> DataFrame:
     """Run the order pipeline over the order topics and return the final counters."""
     folder = folder or job_folder(spark, "order_pipeline")
     pipeline = OrderPipeline(spark, folder, _ranges(spark, tables_dir))
-    messages = stream_messages(spark, table_path(tables_dir, "order_messages"))
+    messages = stream_messages(spark, table_path(tables_dir, "order_messages"), files_per_batch)
     _finish(pipeline.start(messages, f"{folder}/checkpoint"))
     return pipeline.counter_table()
 
 
 def message_landing_job(spark: SparkSession, tables_dir: str,
-                        folder: str | None = None) -> DataFrame:
+                        folder: str | None = None,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Land the three topics once each into one table and return it."""
     folder = folder or job_folder(spark, "message_landing")
-    streams = [stream_messages(spark, table_path(tables_dir, t))
+    streams = [stream_messages(spark, table_path(tables_dir, t), files_per_batch)
                for t in ("order_messages", "purchase_messages", "text_messages")]
     query = _start(landing_stream(*streams).writeStream.format("parquet")
                    .option("path", f"{folder}/table").outputMode("append"),

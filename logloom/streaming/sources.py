@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logloom.sources.messages import MESSAGE_KEY, MESSAGE_SCHEMA
 
-#: How far behind the newest arrival a repeat delivery may still arrive and be
-#: recognised; older message keys leave the deduplication state.
-DEFAULT_REDELIVERY_WINDOW = "1 hour"
+#: Keeps stream state on disk, where it may outgrow memory.
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -57,12 +56,12 @@ def stream_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str]
                         "CAST(value AS STRING) AS value"))
 
 
-def dedupe_redeliveries(window: str = DEFAULT_REDELIVERY_WINDOW):
-    """A streaming deduplication of message keys bounded by an arrival-time watermark.
+def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, however late it or its repeats arrive.
 
-    The state holds only keys seen within ``window`` of the newest arrival,
-    instead of every key ever seen.
+    Topic partitions are read at different speeds and files come late, so no
+    arrival time tells that a message cannot follow.  The state therefore
+    holds one key for every message, on disk.
     """
-    def dedupe(df: DataFrame) -> DataFrame:
-        return df.withWatermark("ts", window).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
-    return dedupe
+    messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    return messages.dropDuplicates(list(MESSAGE_KEY))

@@ -1,5 +1,6 @@
 import pytest
 
+from logloom.functions.time import parse_utc_compact
 from logloom.operators.range_lookup import BucketedRanges
 from logloom.plans import geo
 from logloom.sources.ip_ranges import RangeTableError, check_ip_ranges, parse_ip_ranges
@@ -58,3 +59,13 @@ def test_unmatched_blocks(lines):
     df = ranges.lookup(geo.parse_hits(lines(HITS)), "ip_num", matched_col="_matched")
     blocks = sorted(tuple(r) for r in geo.unmatched_blocks(df).collect())
     assert blocks == [(0, 1, 1), (16777216, 1, 1), (16842752, 1, 1)]
+
+
+def test_range_with_empty_province_at_the_line_end(lines):
+    line = "1.0.0.0|1.0.0.9|16777216|16777225|||"
+    assert [tuple(r) for r in parse_ip_ranges(lines([line])).collect()] == [(16777216, 16777225, "")]
+
+
+def test_second_sixty_is_no_time(lines):
+    times = lines(["20260302000060", "20260302000059"]).select(parse_utc_compact("value").isNull())
+    assert [r[0] for r in times.collect()] == [True, False]

@@ -1,5 +1,7 @@
 import datetime
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from logloom.plans import labels, profiles
@@ -132,6 +134,34 @@ def test_daily_runs_chain_through_the_store(spark, tmp_path):
     assert {r["mdn"] for r in result.collect()} == set(day1)
 
 
+def test_daily_store_takes_new_days(spark, tmp_path):
+    days = [DAY + datetime.timedelta(days=i) for i in range(3)]
+    usage = [profiles.kept_usage(profiles.usage_records(usage_df(spark, USAGE[i:], day)))
+             for i, day in enumerate(days)]
+    weights = profiles.app_weights(weights_df(spark))
+    seed = profiles.stored_profiles(cells_df(spark))
+    grown = profiles.ProfileStore(spark, str(tmp_path / "grown"))
+    profiles.run_daily_refreshes(grown, usage[0].union(usage[1]), weights, seed)
+    every = usage[0].union(usage[1]).union(usage[2])
+    result = profiles.run_daily_refreshes(grown, every, weights, seed)
+    at_once = profiles.ProfileStore(spark, str(tmp_path / "at_once"))
+    expected = profiles.run_daily_refreshes(at_once, every, weights, seed)
+    assert grown.runs() == [day.isoformat() for day in days]
+    assert sorted(map(tuple, result.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_last_commit_is_current(spark, tmp_path):
+    store = profiles.ProfileStore(spark, str(tmp_path / "store"))
+    table = spark.range(3).selectExpr("CAST(id AS STRING) AS mdn")
+    store.write(table, "run-9")
+    store.write(table.limit(2), "run-10")
+    assert store.runs() == ["run-9", "run-10"] and store.current().count() == 2
+    failing = table.selectExpr("raise_error(mdn) AS mdn")
+    with pytest.raises(Exception):
+        store.write(failing, "run-11")
+    assert store.current().count() == 2
+
+
 def test_label_cleaning(spark):
     rows = [("a", " m ", 3, "registration", TS), ("a", "F", 9, "survey", TS),
             ("b", "x", None, "survey", TS), ("b", "F", 2, "survey", TS - datetime.timedelta(days=1))]

@@ -90,3 +90,15 @@ def test_rankings_written_per_subject_folder(spark, lines, tmp_path):
 def test_top_n_plan_limits_before_shuffle(spark, lines):
     plan = ranking.top_teachers(counts(spark, lines), 2)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_positions_are_gapless_with_further_columns(spark):
+    rows = spark.range(20_000).selectExpr("IF(id % 3 = 0, 'a', 'b') AS g", "id", "uuid() AS extra")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = positions_within_groups(rows, ["g"], ["id"]).groupBy("g").agg(
+            F.count("*"), F.countDistinct("position"), F.min("position"), F.max("position"))
+        assert sorted(map(tuple, got.collect())) == [("a", 6667, 6667, 1, 6667),
+                                                     ("b", 13333, 13333, 1, 13333)]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

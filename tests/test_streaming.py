@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.plans import orders, profiles, ranking, words
+from logloom.plans import geo, orders, profiles, ranking, words
 from logloom.session import table_path
 from logloom.streaming import jobs
 from tests.helpers import collect, normalize
@@ -112,3 +112,33 @@ def test_offset_audit_per_micro_batch(spark, small_tables, tmp_path):
         got = {(r["topic"], r["partition"]): (r["from_offset"], r["until_offset"], r["messages"])
                for r in rows if r["batch_id"] == batch_id}
         assert got == expected
+
+
+@pytest.mark.parametrize("job, table, expected", [
+    (jobs.running_word_counts_job, "text_messages", words.word_counts_job),
+    (jobs.running_revenue_job, "order_messages",
+     lambda spark, tables: orders.running_counters(orders._located(spark, tables))),
+    (jobs.message_landing_job, "text_messages",
+     lambda spark, tables: spark.read.parquet(table_path(tables, "text_messages"))
+     .dropDuplicates(["topic", "partition", "offset"])),
+])
+def test_late_messages_count(spark, small_tables, tmp_path, job, table, expected):
+    """Newest messages first, one file per batch, with repeats and a restart in between."""
+    tables = str(tmp_path / "tables")
+    for name in ("text_messages", "order_messages", "purchase_messages", "ip_ranges"):
+        if name != table:
+            source = spark.read.parquet(table_path(small_tables, name))
+            (source if name == "ip_ranges" else source.limit(0)).write.parquet(
+                table_path(tables, name))
+    folder, chunks = split_table(spark, table_path(small_tables, table), tables, table, 3,
+                                 order_col="ts")
+    for chunk in [chunks[2], chunks[0].union(chunks[2]), chunks[1]]:
+        chunk.coalesce(1).write.mode("append").parquet(folder)
+        result = job(spark, tables, folder=str(tmp_path / "job"), files_per_batch=1)
+    assert normalize(tuple(r) for r in result.collect()) == normalize(
+        tuple(r) for r in expected(spark, small_tables).select(*result.columns).collect())
+
+
+def test_hourly_hits_stream_equals_batch(spark, small_tables, tmp_path):
+    got = jobs.running_hourly_hits_job(spark, small_tables, folder=str(tmp_path / "h"))
+    assert collect(got) == collect(geo.hourly_hits_by_province_job(spark, small_tables))
