@@ -146,11 +146,17 @@ def train(docs: DataFrame, sample_rows: int = 20_000) -> MentionField:
                 nodes = labelled_mentions(text or "")
                 labels = [label for label, _, _ in nodes]
                 mentions = [text[a:b] for _, a, b in nodes]
-                for label, mention in zip(labels, mentions):
-                    for shape in mention_shape(mention):
-                        counts["shape", shape, label, 0] += 1
-                for kind, pairs in zip(("neighbour", "skip"), links(mentions)):
-                    counts.update((kind, "", labels[a], labels[b]) for a, b in pairs)
+                near, far = links(mentions)
+                # What repeats a pattern's find in another notation has no known label.
+                unknown = {i for pair in far for i in pair if labels[i] == NONE
+                           and any(labels[j] < NONE for j in pair)}
+                for i, mention in enumerate(mentions):
+                    if i not in unknown:
+                        for shape in mention_shape(mention):
+                            counts["shape", shape, labels[i], 0] += 1
+                for kind, pairs in (("neighbour", near), ("skip", far)):
+                    counts.update((kind, "", labels[a], labels[b]) for a, b in pairs
+                                  if unknown.isdisjoint((a, b)))
             rows = [(*key, n) for key, n in counts.items()]
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("part", "shape", "a", "b", "n"), row)) for row in rows], COUNTS)
