@@ -176,16 +176,17 @@ def train(docs: DataFrame, sample_rows: int = 20_000) -> MentionField:
     prior = prior / prior.sum()
     independent = np.outer(prior, prior)
 
-    def compatibility(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    def compatibility(counts: np.ndarray, expected: np.ndarray, weight: float) -> np.ndarray:
         """How much likelier than by chance two labels meet, smoothed by ``expected``."""
-        counts = counts + counts.T + 10 * expected
+        counts = counts + counts.T + weight * expected
         return counts / counts.sum() / independent
 
     # Before any count, two mentions of one entity are taken to agree 99 times in 100.
     agree = 0.99 * np.diag(prior) + 0.01 * independent
     return MentionField({shape: (n + UNSEEN) / (n.sum() + 1) for shape, n in shapes.items()},
-                        compatibility(pairs["neighbour"], independent),
-                        compatibility(pairs["skip"], agree))
+                        compatibility(pairs["neighbour"], independent,
+                                      10 + 2 * pairs["neighbour"].sum()),
+                        compatibility(pairs["skip"], agree, 10))
 
 
 COUNTS = pa.schema([("part", pa.string()), ("shape", pa.string()), ("a", pa.int64()),
