@@ -181,8 +181,8 @@ def train(docs: DataFrame, sample_rows: int = 20_000) -> MentionField:
         counts = counts + counts.T + weight * expected
         return counts / counts.sum() / independent
 
-    # Before any count, two mentions of one entity are taken to agree 99 times in 100.
-    agree = 0.99 * np.diag(prior) + 0.01 * independent
+    # Nine equal digits hardly meet by chance: such mentions differ once in 10,000.
+    agree = 0.9999 * np.diag(prior) + 0.0001 * independent
     return MentionField({shape: (n + UNSEEN) / (n.sum() + 1) for shape, n in shapes.items()},
                         compatibility(pairs["neighbour"], independent,
                                       10 + 2 * pairs["neighbour"].sum()),

@@ -22,7 +22,7 @@ from logloom.llm.byte_pairs import SPLIT_PATTERN, BytePairVocabulary, parse_rank
 from logloom.llm.tables import read_table, tokenizer_file
 
 #: Words and pieces that a worker remembers; beyond it, its memory starts anew.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 
 _WORD_START = re.compile(r" (?=\S)")
 
