@@ -134,7 +134,8 @@ class MentionField:
 def train(docs: DataFrame, sample_rows: int = 20_000) -> MentionField:
     """Fit each group of potentials on its own counts, with pattern spans as labels.
 
-    Counts come from at most ``sample_rows`` documents, chosen by text hash.
+    Counts come from the ``sample_rows`` documents of smallest text hash, and
+    from further copies of the last one.
     They grow with the number of shapes, not of documents.  Without any mention
     the potentials say "none" and nothing is added to the patterns.
     """
@@ -161,7 +162,11 @@ def train(docs: DataFrame, sample_rows: int = 20_000) -> MentionField:
             yield pa.RecordBatch.from_pylist(
                 [dict(zip(("part", "shape", "a", "b", "n"), row)) for row in rows], COUNTS)
 
-    sample = docs.select("text").orderBy(F.xxhash64("text")).limit(sample_rows)
+    # Only hashes are sorted; the chosen texts are read where they lie.
+    text_hash = F.xxhash64("text")
+    smallest = docs.select(text_hash.alias("h")).orderBy("h").limit(sample_rows)
+    last = smallest.agg(F.max("h")).first()[0]
+    sample = docs.select("text").where(text_hash <= F.lit(last).cast("long"))
     rows = (sample.mapInArrow(count, "part string, shape string, a long, b long, n long")
             .groupBy("part", "shape", "a", "b").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "part", "shape", "a", "b").limit(20_000).collect())
