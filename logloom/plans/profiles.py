@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from logloom.functions.numbers import (
     DECIMAL_TEXT, DIGITS_TEXT, SIGNED_DIGITS_TEXT, bounded_integer, finite_decimal, matches,
-    round_half_away_3,
+    round_half_away_3, round_half_away_3_sql,
 )
 from logloom.functions.text import piece, with_split
 from logloom.operators.joins import broadcast_if_small
-from logloom.operators.profile_fold import AGES, DEFAULT_PRIOR, GENDER, PROFILE_VALUES, fold_profile
+from logloom.operators.profile_fold import (
+    AGES, DEFAULT_PRIOR, GENDER, PROFILE_VALUES, default_prior_sql, fold_profile, fold_profile_sql,
+)
 from logloom.operators.ranking import top_n_per_group
 from logloom.session import job_folder, table_path
 from logloom.sinks.store import SnapshotStore, is_committed
@@ -118,12 +120,9 @@ def weights_dimension(weights: DataFrame) -> DataFrame:
                                              *PROFILE_VALUES))
 
 
-def attach_weights(totals: DataFrame, weights: DataFrame, prepared: bool = False) -> DataFrame:
-    """Usage totals with the weights of their app (null for unknown apps).
-
-    ``prepared`` means ``weights`` already came from ``weights_dimension``.
-    """
-    dim = weights if prepared else weights_dimension(weights)
+def attach_weights(totals: DataFrame, weights: DataFrame) -> DataFrame:
+    """Usage totals with the weights of their app (null for unknown apps)."""
+    dim = weights_dimension(weights)
     joined = totals.join(dim, F.col("app_id").try_cast("bigint") == dim["_app"], "left")
     return joined.withColumn("has_weights", F.col("_app").isNotNull()).drop("_app")
 
@@ -229,30 +228,53 @@ def refresh_profiles(usage: DataFrame, weights: DataFrame, priors: DataFrame) ->
     ``usage`` holds kept records (mdn, duration, app_id); ``priors`` holds
     (mdn, seven values).
     """
-    return refresh_from_totals(usage_totals(usage), weights, priors)
+    apps = apps_in_fold_order(usage_totals(usage), weights, "mdn")
+    aligned = priors.select("mdn", F.struct(*PROFILE_VALUES).alias("prior")).join(
+        apps, "mdn", "full")
+    folded = aligned.select("mdn", fold_profile("prior", "apps").alias("_p"))
+    return round_profiles(folded.select("mdn", *[F.col(f"_p.{c}").alias(c)
+                                                 for c in PROFILE_VALUES]))
 
 
-def refresh_from_totals(totals: DataFrame, weights: DataFrame, priors: DataFrame,
-                        prepared: bool = False) -> DataFrame:
-    """The refresh from usage totals per (mdn, app id text).
+def apps_in_fold_order(totals: DataFrame, weights: DataFrame, *keys: str) -> DataFrame:
+    """``apps`` per group: its apps with known weights, by app id text descending.
 
-    Each subscriber's matched apps are collected as one array - at most one
-    entry per known app - sorted by app id text descending and folded.  A
-    subscriber with only unknown apps keeps its prior (or the default).
-    Both sides of the full join are aggregated by mdn, so the join reuses
-    their hash partitioning.
+    The array has at most one entry per known app; it is empty, not null, for
+    a group with unknown apps only.
     """
-    weighted = attach_weights(totals, weights, prepared)
     app = F.struct(F.col("app_id"), F.col("total_duration").cast("double").alias("t"),
                    *PROFILE_VALUES)
-    apps = weighted.groupBy("mdn").agg(
-        F.sort_array(F.collect_list(F.when(F.col("has_weights"), app)), asc=False)
-        .alias("apps"))
+    return attach_weights(totals, weights).groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(F.col("has_weights"), app)), asc=False).alias("apps"))
+
+
+def refresh_by_day(totals: DataFrame, weights: DataFrame, priors: DataFrame,
+                   days: list[datetime.date]) -> DataFrame:
+    """The profiles after each of ``days``: run_id (the day as text), mdn, seven values.
+
+    ``totals`` are those of ``daily_usage_totals``.  A subscriber's days are folded in
+    one pass, each starting from the rounded result of the day before.  New
+    subscribers appear from their first day on.
+    """
+    by_day = apps_in_fold_order(totals, weights, "mdn", "log_date").groupBy("mdn").agg(
+        F.map_from_entries(F.collect_list(F.struct("log_date", "apps"))).alias("by_day"))
     aligned = priors.select("mdn", F.struct(*PROFILE_VALUES).alias("prior")).join(
-        apps, "mdn", "full")
-    folded = aligned.select("mdn", fold_profile("prior", "apps").alias("_p"))
-    return round_profiles(folded.select("mdn", *[F.col(f"_p.{c}").alias(c)
-                                                 for c in PROFILE_VALUES]))
+        by_day, "mdn", "full")
+    dates = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
+    results = F.expr(f"aggregate(array({dates}), array(prior), (done, day) -> {_NEXT_DAY_SQL})")
+    runs = F.array(*[F.lit(day.isoformat()) for day in days])
+    return (aligned.select("mdn", F.inline(F.arrays_zip(
+                runs.alias("run_id"), F.slice(results, 2, len(days)).alias("profile"))))
+            .where("profile IS NOT NULL").select("run_id", "mdn", "profile.*"))
+
+
+#: SQL text appending one day's rounded profile to ``done``; null before any usage.
+_NEXT_DAY_SQL = f"""concat(done, transform(transform(
+    array(named_struct('last', element_at(done, -1), 'apps', element_at(by_day, day))),
+    d -> CASE WHEN d.last IS NOT NULL OR d.apps IS NOT NULL
+         THEN {fold_profile_sql(f"coalesce(d.last, {default_prior_sql()})", "d.apps")} END),
+    p -> CASE WHEN p IS NOT NULL THEN named_struct(
+         {", ".join(f"'{c}', {round_half_away_3_sql(f'p.{c}')}" for c in PROFILE_VALUES)}) END))"""
 
 
 def refresh_diff(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -291,21 +313,15 @@ def run_refresh(store: ProfileStore, usage: DataFrame, weights: DataFrame,
 
     Rerunning a committed ``run_id`` returns that run's snapshot unchanged.
     """
-    return _run_from_totals(store, usage_totals(usage), weights, run_id, seed_priors)
-
-
-def _run_from_totals(store: ProfileStore, totals: DataFrame, weights: DataFrame, run_id: str,
-                     seed_priors: DataFrame | None, prepared: bool = False) -> DataFrame:
     if run_id in store.runs():
         return store.read(run_id)
     current = store.current()
     if current is None:
-        priors = seed_priors if seed_priors is not None else _empty_profiles(store.spark)
-        return store.write(refresh_from_totals(totals, weights, priors, prepared), run_id)
+        current = seed_priors if seed_priors is not None else _empty_profiles(store.spark)
     # The refresh returns every stored mdn (the store is its prior) plus the
     # new ones, so the upserted table is the refreshed table itself; writing
     # it directly avoids computing the refresh a second time for an anti-join.
-    return store.write(refresh_from_totals(totals, weights, current, prepared), run_id)
+    return store.write(refresh_profiles(usage, weights, current), run_id)
 
 
 def daily_usage_totals(usage: DataFrame) -> DataFrame:
@@ -319,33 +335,24 @@ def run_daily_refreshes(store: ProfileStore, usage: DataFrame, weights: DataFram
     """One refresh per landing day without one, in date order, each seeded by the run before.
 
     A store that is used again gets runs for its new days only.  The usage log
-    is read once: it is reduced to totals per (day, mdn, app)
-    and written beside the store, partitioned by day, so each run reads only
-    its own day.  The list of days is the only thing brought to the driver.
-    Every run reads the previous snapshot back from the store, which also
-    cuts the lineage between runs.
+    is read once and reduced to totals per (day, mdn, app), written beside the
+    store.  One pass over them yields the snapshots of all new days.  The list
+    of days is the only thing brought to the driver.
     """
     spark = store.spark
-    by_day = f"{store.path}/_usage_by_day/{uuid.uuid4().hex}"
+    folder = f"{store.path}/_usage_by_day/{uuid.uuid4().hex}"
     new = ~F.col("log_date").cast("string").isin(store.runs())
-    (daily_usage_totals(usage.where(new)).hint("rebalance", "log_date").write
-     .partitionBy("log_date").parquet(by_day))
-    totals = spark.read.schema(
-        "mdn string, app_id string, total_duration bigint, use_count bigint, log_date date"
-    ).parquet(by_day)
+    daily_usage_totals(usage.where(new)).write.parquet(folder)
+    totals = spark.read.parquet(folder)
     days = [r["log_date"] for r in
             totals.select("log_date").distinct().orderBy("log_date").collect()]
-    # The weights dimension is small and read by every run: keep it in memory
-    # for the loop (recomputed from its source if an executor is lost).
-    dim = weights_dimension(weights).persist()
-    try:
-        for day in days:
-            _run_from_totals(store, totals.where(F.col("log_date") == F.lit(day))
-                             .drop("log_date"), dim, day.isoformat(), seed_priors, prepared=True)
-    finally:
-        dim.unpersist()
     current = store.current()
-    return current if current is not None else seed_priors.limit(0)
+    priors = seed_priors if current is None else current
+    if not days:
+        return priors if current is not None else seed_priors.limit(0)
+    store.write_runs(refresh_by_day(totals, weights, priors, days),
+                     [day.isoformat() for day in days])
+    return store.current()
 
 
 # --- jobs over a folder of tables -------------------------------------------

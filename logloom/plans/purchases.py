@@ -21,6 +21,8 @@ from logloom.sources.messages import distinct_messages, read_messages
 
 PURCHASE_FIELDS = ("user", "category", "product", "price", "quantity")
 PURCHASE_KEY = ("user", "category", "product", "price")
+#: Quantities of 2**16 neighbouring offsets are joined before those of a whole group.
+OFFSET_BLOCK_BITS = 16
 
 
 def _well_formed(fields) -> F.Column:
@@ -58,8 +60,18 @@ def combine_quantities(records: DataFrame, *keys: str) -> DataFrame:
 
 
 def purchase_quantities(records: DataFrame) -> DataFrame:
-    """Combined quantities per (user, category, product, price) over all messages."""
-    return combine_quantities(records, *PURCHASE_KEY)
+    """Combined quantities per (user, category, product, price) over all messages.
+
+    Texts are joined per block of offsets first, so that the rows of a group
+    with very many purchases are spread over tasks; only its blocks meet in one.
+    """
+    blocks = combine_quantities(
+        records.withColumn("_block", F.shiftright("offset", OFFSET_BLOCK_BITS)),
+        *PURCHASE_KEY, "partition", "_block")
+    return blocks.groupBy(*PURCHASE_KEY).agg(
+        F.expr("listagg(quantity_concat, '') WITHIN GROUP (ORDER BY partition, _block)")
+        .alias("quantity_concat"),
+        F.sum("quantity_sum").alias("quantity_sum"), F.sum("messages").alias("messages"))
 
 
 def batch_purchase_rollup(records: DataFrame, seconds: int = 20) -> DataFrame:

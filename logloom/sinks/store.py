@@ -76,6 +76,18 @@ class SnapshotStore:
             self._commit(run_id, len(runs))
         return self.read(run_id)
 
+    def write_runs(self, tables: DataFrame, run_ids: list[str]) -> None:
+        """Commit several new runs in order, given their rows with a column ``run_id``.
+
+        All tables are complete before the first run is committed.
+        """
+        number = len(self.runs())
+        (tables.hint("rebalance", "run_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.path))
+        for run_id in run_ids:
+            self._commit(run_id, number)
+            number += 1
+
     def upsert(self, rows: DataFrame, run_id: str) -> DataFrame:
         """Insert or replace ``rows`` by key; other rows of the store stay.
 
