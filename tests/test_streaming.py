@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logloom.plans import geo, orders, profiles, ranking, words
 from logloom.session import table_path
+from logloom.sinks.changelog import ChangelogTable
 from logloom.streaming import jobs
 from tests.helpers import collect, normalize
 
@@ -142,3 +143,17 @@ def test_late_messages_count(spark, small_tables, tmp_path, job, table, expected
 def test_hourly_hits_stream_equals_batch(spark, small_tables, tmp_path):
     got = jobs.running_hourly_hits_job(spark, small_tables, folder=str(tmp_path / "h"))
     assert collect(got) == collect(geo.hourly_hits_by_province_job(spark, small_tables))
+
+
+def test_merged_changes_read_the_same(spark, tmp_path):
+    schema = "word string, cnt bigint"
+    plain = ChangelogTable(spark, str(tmp_path / "plain"), ["word"])
+    merging = ChangelogTable(spark, str(tmp_path / "merging"), ["word"], merge_every=2)
+    for batch_id in [0, 1, 2, 3, 3, 4]:  # one batch is replayed
+        changes = spark.createDataFrame([("a", batch_id), (f"w{batch_id}", 1)], schema)
+        for table in (plain, merging):
+            table.write_batch(changes, batch_id)
+    assert collect(merging.read(schema)) == collect(plain.read(schema))
+    assert ("a", 4) in collect(merging.read(schema))
+    # What the copy holds is not read again.
+    assert not any("batch_id=2" in name for name in merging.read(schema).inputFiles())
