@@ -11,23 +11,39 @@ are therefore its tokens in another order, so its score is the sum of
 * for each token, the logarithms of its probability and of its own backoff weight;
 * for each known bigram, what it scores beyond backing off.
 
-Both sums come from equality joins of per-document counts with the model.
+Both kinds of terms are looked up by a 64-bit key.  Every task knows the terms of
+frequent words and bigrams.  It sends the other keys of its texts, packed into
+arrays, to the part of the model that holds them, and gets sums per text back.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.tables import checksum_remainder, read_table
+from logloom.session import job_folder
 
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 #: Rarer bigrams are left out of the model; their words are backed off to.
 LEAST_BIGRAM_COUNT = 2
+#: Every task knows the words and the bigrams that make up at least one part in
+#: so many of the training tokens: at most this many words and this many bigrams.
+FREQUENT = 1_000_000
+#: Training tokens for each part of the model that is looked up at once.
+PART_TOKENS = 500_000
+#: Tokens whose keys a task handles at once.
+CHUNK_TOKENS = 1_000_000
+#: What a text's tokens add up to.
+SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
 
 def token_hashes(text: Column) -> Column:
@@ -64,11 +80,29 @@ def counts_of_counts(table: DataFrame) -> dict[int, int]:
     return {row["count"]: row.n for row in rows.collect()}
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove each query's shuffle files at its end, not at some later time."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def written(table: DataFrame, path: str) -> DataFrame:
+    """``table``, written to ``path`` and read from there."""
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class BackoffModel:
     """Tables of the model, and the totals of its training tokens.
 
-    ``words``: word, count, log_p, log_backoff.  ``bigrams``: previous, word, gain.
+    ``words``: word, count, log_p, log_backoff.  ``bigrams``: previous, word, count, gain.
     """
 
     words: DataFrame
@@ -80,11 +114,23 @@ class BackoffModel:
 
 def train(texts: DataFrame) -> BackoffModel:
     """Count all of ``texts`` (column ``tokens``) and write the model's tables."""
+    folder = job_folder(texts.sparkSession, "language_model")
+    with shuffle_files_removed(texts.sparkSession):
+        return _train(texts, folder)
+
+
+def _train(texts: DataFrame, folder: str) -> BackoffModel:
     pairs = texts.select(F.explode(F.arrays_zip(
         F.concat(F.slice("tokens", -1, 1), F.slice("tokens", F.lit(1), F.size("tokens") - 1))
         .alias("previous"), F.col("tokens").alias("word"))).alias("pair")).select("pair.*")
-    counted = pairs.groupBy("previous", "word").agg(F.count("*").alias("count")).checkpoint()
-    unigrams = counted.groupBy("word").agg(F.sum("count").alias("count")).checkpoint()
+    counted = pairs.groupBy("previous", "word").agg(F.count("*").alias("count"))
+    # Both parts of the union read one shuffle.  Words have no previous word there.
+    counts = written(
+        counted.where(F.col("count") >= LEAST_BIGRAM_COUNT)
+        .union(counted.groupBy("word").agg(F.sum("count").alias("count"))
+               .select(F.lit(None).cast("long"), "word", "count")), f"{folder}/counts")
+    unigrams = counts.where(F.col("previous").isNull()).select("word", "count")
+    kept = counts.where(F.col("previous").isNotNull())
     totals = unigrams.agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).first()
     tokens = totals.tokens or 0
 
@@ -95,66 +141,136 @@ def train(texts: DataFrame) -> BackoffModel:
     words = unigrams.select("word", "count",
                             (discounted(F.col("count"), factors) / whole).alias("p"))
 
-    factors = discounts(counts_of_counts(counted), LEAST_BIGRAM_COUNT)
+    # Every token ends one bigram, so those that occur once are what the others leave.
+    once = tokens - (kept.agg(F.sum("count")).first()[0] or 0)
+    factors = discounts({**counts_of_counts(kept), 1: once}, LEAST_BIGRAM_COUNT)
     context = words.select(F.col("word").alias("previous"), F.col("count").alias("context_count"))
     # Half a count more in every context leaves something to share out in each.
-    seen = (counted.where(F.col("count") >= LEAST_BIGRAM_COUNT)
-            .join(words.select("word", F.col("p").alias("word_p")), "word").join(context, "previous")
-            .select("previous", "word", "word_p", (discounted(F.col("count"), factors)
-                                                   / (F.col("context_count") + 0.5)).alias("p")))
+    seen = (kept.join(words.select("word", F.col("p").alias("word_p")), "word").join(context, "previous")
+            .select("previous", "word", "count", "word_p",
+                    (discounted(F.col("count"), factors) / (F.col("context_count") + 0.5)).alias("p")))
     backoff = seen.groupBy(F.col("previous").alias("word")).agg(
         ((1 - F.sum("p")) / (1 - F.sum("word_p"))).alias("backoff"))
-    words = words.join(backoff, "word", "left").select(
+    words = written(words.join(backoff, "word", "left").select(
         "word", "count", F.log10("p").alias("log_p"),
-        F.coalesce(F.log10("backoff"), F.lit(0.0)).alias("log_backoff")).checkpoint()
-    bigrams = seen.join(words.select(F.col("word").alias("previous"), "log_backoff"), "previous").select(
-        "previous", "word",
-        (F.log10("p") - F.log10("word_p") - F.col("log_backoff")).alias("gain")).checkpoint()
+        F.coalesce(F.log10("backoff"), F.lit(0.0)).alias("log_backoff")), f"{folder}/words")
+    bigrams = written(
+        seen.join(words.select(F.col("word").alias("previous"), "log_backoff"), "previous").select(
+            "previous", "word", "count",
+            (F.log10("p") - F.log10("word_p") - F.col("log_backoff")).alias("gain")), f"{folder}/bigrams")
     return BackoffModel(words, bigrams, tokens, totals.words, math.log10((whole - known) / whole))
 
 
-def score_texts(texts: DataFrame, model: BackoffModel) -> DataFrame:
+def model_terms(model: BackoffModel, unknown_base: float) -> DataFrame:
+    """``key``, ``count`` and what a token or bigram adds to the sums of an unknown word."""
+    smoothed = F.log10((F.col("count") + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))
+    words = model.words.select(
+        F.col("word").alias("key"), "count", F.lit(1.0).alias("n_known"),
+        (smoothed - unknown_base).alias("base_score"),
+        (F.col("log_p") + F.col("log_backoff") - model.log_unknown).alias("score"))
+    rotated = F.shiftleft("previous", 1).bitwiseOR(F.shiftrightunsigned("previous", 63))
+    return words.union(model.bigrams.select(
+        rotated.bitwiseXOR(F.col("word")), "count", F.lit(0.0), F.lit(0.0), "gain"))
+
+
+def bigram_keys(words: np.ndarray) -> np.ndarray:
+    """Keys of the bigrams that end in each word of whole texts, as ``model_terms`` has them."""
+    # Every text ends with the end token, which is also the first word's context.
+    previous = np.roll(words, 1).view(np.uint64)
+    return ((previous << np.uint64(1)) | (previous >> np.uint64(63))).view(np.int64) ^ words
+
+
+def add_terms(terms: pd.DataFrame, keys: np.ndarray, text: np.ndarray, texts: int
+              ) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the terms (sorted by key) per text number, and which keys have a term."""
+    if terms.empty:
+        return np.zeros((texts, 3)), np.zeros(len(keys), bool)
+    held = terms["key"].to_numpy()
+    place = np.minimum(np.searchsorted(held, keys), len(held) - 1)
+    found = held[place] == keys
+    place, text = place[found], text[found]
+    return np.column_stack([np.bincount(text, terms[name].to_numpy()[place], texts)
+                            for name in SUMS[1:]]), found
+
+
+def score_texts(texts: DataFrame, model: BackoffModel, parts: int | None = None) -> DataFrame:
     """``row``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for ``texts`` (row, tokens).
 
-    ``score`` is the base-10 logarithm of the text's probability; all unknown
-    words count as one word.  ``base_score`` uses single words with half a count
-    added to each.
+    ``row`` is a long; texts with the same one are summed up.  ``score`` is the
+    base-10 logarithm of the text's probability; all unknown words count as one
+    word.  ``base_score`` uses single words with half a count added to each.
+
+    The model is looked up in ``parts`` parts, by default as many as suit texts
+    of about the size of those it was trained on.
     """
-    words = (texts.select("row", F.explode("tokens").alias("word"))
-             .groupBy("row", "word").agg(F.count("*").alias("n")))
-    smoothed = F.log10((F.coalesce("count", F.lit(0)) + 0.5)
-                       / (model.tokens + 0.5 * (model.vocabulary + 1)))
-    by_word = words.join(model.words, "word", "left").select(
-        "row", "n", F.when(F.col("count") > 0, F.col("n")).otherwise(0).alias("known"),
-        (F.col("n") * smoothed).alias("base"),
-        (F.col("n") * (F.coalesce("log_p", F.lit(model.log_unknown))
-                       + F.coalesce("log_backoff", F.lit(0.0)))).alias("score"))
-    pairs = texts.select("row", F.explode(F.arrays_zip(
-        F.concat(F.slice("tokens", -1, 1), F.slice("tokens", F.lit(1), F.size("tokens") - 1))
-        .alias("previous"), F.col("tokens").alias("word"))).alias("pair")).select("row", "pair.*")
-    by_pair = pairs.join(model.bigrams, ["previous", "word"]).select(
-        "row", F.lit(0).alias("n"), F.lit(0).alias("known"), F.lit(0.0).alias("base"),
-        F.col("gain").alias("score"))
-    return by_word.union(by_pair).groupBy("row").agg(
-        F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+    parts = parts or 1 + model.tokens // PART_TOKENS
+    unknown = [math.log10(0.5 / (model.tokens + 0.5 * (model.vocabulary + 1))), model.log_unknown]
+    terms = model_terms(model, unknown[0])
+    frequent = (terms.where(F.col("count") * FREQUENT >= model.tokens).drop("count")
+                .toPandas().sort_values("key", ignore_index=True))
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sums of each chunk's frequent terms, and its other keys by part of the model."""
+        for batch in batches:
+            sizes = batch["tokens"].map(len).to_numpy()
+            chunk = np.cumsum(sizes) // CHUNK_TOKENS
+            for _, some in batch.groupby(chunk):
+                rows, sizes = some["row"].to_numpy(), some["tokens"].map(len).to_numpy()
+                words = np.concatenate(some["tokens"].to_list())
+                keys = np.concatenate([words, bigram_keys(words)])
+                text = np.tile(np.repeat(np.arange(len(rows)), sizes), 2)
+                sums, found = add_terms(frequent, keys, text, len(rows))
+                sums += np.column_stack([np.zeros(len(rows)), *(sizes * x for x in unknown)])
+                keys, text = keys[~found], text[~found]
+                part = keys % parts
+                order = np.lexsort((text, part))
+                used, starts = np.unique(part[order], return_index=True)
+                yield pd.DataFrame({
+                    "part": [int(rows[0] % parts), *used],
+                    "rows": [rows, *np.split(rows[text[order]], starts[1:])][:1 + len(used)],
+                    "keys": [None, *np.split(keys[order], starts[1:])][:1 + len(used)],
+                    "sums": [np.column_stack([sizes, sums]).ravel(), *[None] * len(used)]})
+
+    def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        """Sums per text of one part's terms, and the sums that came along."""
+        done = asked["keys"].isna()
+        found = [pd.DataFrame(np.reshape(sums, (-1, len(SUMS))), columns=SUMS).assign(row=rows)
+                 for rows, sums in zip(asked["rows"][done], asked["sums"][done])]
+        if not done.all():
+            rows, text = np.unique(np.concatenate(asked["rows"][~done].to_list()), return_inverse=True)
+            sums, known = add_terms(held.sort_values("key"), np.concatenate(asked["keys"][~done].to_list()),
+                                    text, len(rows))
+            some = np.unique(text[known])
+            found.append(pd.DataFrame(sums[some], columns=SUMS[1:]).assign(row=rows[some], n_tokens=0.0))
+        return pd.concat(found)[["row", *SUMS]] if found else pd.DataFrame(columns=["row", *SUMS])
+
+    asked = texts.select("row", "tokens").mapInPandas(
+        ask, "part long, rows array<long>, keys array<long>, sums array<double>")
+    held = terms.select(F.pmod("key", F.lit(parts)).cast("long").alias("part"), "key", *SUMS[1:])
+    sums = asked.groupBy("part").cogroup(held.groupBy("part")).applyInPandas(
+        answer, "row long, " + ", ".join(f"{name} double" for name in SUMS))
+    return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in SUMS)).withColumns(
+        {name: F.col(name).cast("long") for name in SUMS[:2]})
 
 
 def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language-model scores of all documents; one in five is held out from training.
 
-    Documents with equal id and text get one row each with equal scores.
+    Documents with equal id and text get one row each with equal scores.  A
+    64-bit hash stands for both.
     """
     held_out = checksum_remainder(F.col("doc_id"), 5) == 1
     docs = read_table(spark, tables_dir, "documents").select(
-        F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row"),
-        held_out.alias("held_out"), token_hashes(F.col("text")).alias("tokens"))
+        "doc_id", F.xxhash64("doc_id", "text").alias("row"), held_out.alias("held_out"),
+        token_hashes(F.col("text")).alias("tokens"))
     model = train(docs.where(~F.col("held_out")))
-    copies = docs.groupBy("row", "held_out").agg(F.count("*").alias("copies"))
-    scored = score_texts(docs, model).join(copies, "row")
+    with shuffle_files_removed(spark):
+        scores = written(score_texts(docs, model), job_folder(spark, "text_scores"))
+    copies = docs.groupBy("row", "doc_id", "held_out").agg(F.count("*").alias("copies"))
     each = F.col("copies")
-    return (scored.withColumn("copy", F.explode(F.sequence(F.lit(1), each.cast("int"))))
-            .select("row.doc_id", "held_out", (F.col("n_tokens") / each).cast("long").alias("n_tokens"),
+    return (scores.join(copies, "row")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), each.cast("int"))))
+            .select("doc_id", "held_out", (F.col("n_tokens") / each).cast("long").alias("n_tokens"),
                     (F.col("n_known") / each).cast("long").alias("n_known"),
                     F.lit(model.tokens).cast("long").alias("train_tokens"),
                     (F.col("base_score") / each).alias("base_score"),
