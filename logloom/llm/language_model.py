@@ -13,11 +13,13 @@ are therefore its tokens in another order, so its score is the sum of
 
 Both kinds of terms are looked up by a 64-bit key.  Every task knows the terms of
 frequent words and bigrams.  It sends the other keys of its texts, packed into
-arrays, to the part of the model that holds them, and gets sums per text back.
+arrays, to the part of the model that holds them.  The sums per text that come
+back are added up for each chunk of texts that was asked for together.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -40,17 +42,19 @@ LEAST_BIGRAM_COUNT = 2
 FREQUENT = 1_000_000
 #: Training tokens for each part of the model that is looked up at once.
 PART_TOKENS = 500_000
-#: Tokens whose keys a task handles at once.
-CHUNK_TOKENS = 1_000_000
+#: Tokens and texts whose keys a task handles at once; a longer text is a chunk of its own.
+CHUNK_TOKENS, CHUNK_TEXTS = 1_000_000, 30_000
 #: What a text's tokens add up to.
 SUMS = ["n_tokens", "n_known", "base_score", "score"]
 
 
 def token_hashes(text: Column) -> Column:
     """Hashes of the words, separated by ASCII white space with A-Z as a-z, and of the end."""
-    lowered = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-                          "abcdefghijklmnopqrstuvwxyz")
-    words = F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    text = F.coalesce(text, F.lit(""))
+    # The general way is slow, and ``lower`` does the same where all is ASCII.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
+        F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    words = F.array_remove(F.split(lowered, r"[\x20\x09-\x0D]+"), "")
     return F.transform(F.array_append(words, F.lit("")), lambda w: F.xxhash64(w))
 
 
@@ -210,45 +214,55 @@ def score_texts(texts: DataFrame, model: BackoffModel, parts: int | None = None)
                 .toPandas().sort_values("key", ignore_index=True))
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Sums of each chunk's frequent terms, and its other keys by part of the model."""
+        """Rows and frequent terms' sums of each chunk, and its other keys by part of the model."""
         for batch in batches:
             sizes = batch["tokens"].map(len).to_numpy()
-            chunk = np.cumsum(sizes) // CHUNK_TOKENS
-            for _, some in batch.groupby(chunk):
+            chunks = np.cumsum(sizes + CHUNK_TOKENS // CHUNK_TEXTS) // CHUNK_TOKENS
+            for _, some in batch.groupby(chunks):
                 rows, sizes = some["row"].to_numpy(), some["tokens"].map(len).to_numpy()
                 words = np.concatenate(some["tokens"].to_list())
                 keys = np.concatenate([words, bigram_keys(words)])
-                text = np.tile(np.repeat(np.arange(len(rows)), sizes), 2)
+                text = np.tile(np.repeat(np.arange(len(rows), dtype=np.int16), sizes), 2)
                 sums, found = add_terms(frequent, keys, text, len(rows))
                 sums += np.column_stack([np.zeros(len(rows)), *(sizes * x for x in unknown)])
                 keys, text = keys[~found], text[~found]
                 part = keys % parts
-                order = np.lexsort((text, part))
+                order = np.argsort(part, kind="stable")
                 used, starts = np.unique(part[order], return_index=True)
                 yield pd.DataFrame({
+                    "chunk": hashlib.sha256(rows.tobytes()).hexdigest(),
                     "part": [int(rows[0] % parts), *used],
-                    "rows": [rows, *np.split(rows[text[order]], starts[1:])][:1 + len(used)],
+                    "rows": [rows, *[None] * len(used)],
+                    "texts": [np.arange(len(rows), dtype=np.int16),
+                              *np.split(text[order], starts[1:])][:1 + len(used)],
                     "keys": [None, *np.split(keys[order], starts[1:])][:1 + len(used)],
                     "sums": [np.column_stack([sizes, sums]).ravel(), *[None] * len(used)]})
 
     def answer(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        """Sums per text of one part's terms, and the sums that came along."""
-        done = asked["keys"].isna()
-        found = [pd.DataFrame(np.reshape(sums, (-1, len(SUMS))), columns=SUMS).assign(row=rows)
-                 for rows, sums in zip(asked["rows"][done], asked["sums"][done])]
-        if not done.all():
-            rows, text = np.unique(np.concatenate(asked["rows"][~done].to_list()), return_inverse=True)
-            sums, known = add_terms(held.sort_values("key"), np.concatenate(asked["keys"][~done].to_list()),
-                                    text, len(rows))
-            some = np.unique(text[known])
-            found.append(pd.DataFrame(sums[some], columns=SUMS[1:]).assign(row=rows[some], n_tokens=0.0))
-        return pd.concat(found)[["row", *SUMS]] if found else pd.DataFrame(columns=["row", *SUMS])
-
-    asked = texts.select("row", "tokens").mapInPandas(
-        ask, "part long, rows array<long>, keys array<long>, sums array<double>")
+        """One part's terms, summed up per text for each chunk that asked for them."""
+        held, answers = held.sort_values("key"), []
+        for chunk, rows, texts, sums, keys in asked[["chunk", "rows", "texts", "sums", "keys"]].values:
+            if keys is not None:
+                texts, text = np.unique(texts, return_inverse=True)
+                sums, _ = add_terms(held, keys, text, len(texts))
+                sums = np.column_stack([np.zeros(len(texts)), sums]).ravel()
+            answers.append((chunk, rows, texts, sums))
+        return pd.DataFrame(answers, columns=["chunk", "rows", "texts", "sums"])
+
+    def add_up(answers: pd.DataFrame) -> pd.DataFrame:
+        """All sums of one chunk's texts."""
+        rows = next(rows for rows in answers["rows"] if rows is not None)
+        texts = np.concatenate(answers["texts"].to_list())
+        sums = np.concatenate(answers["sums"].to_list()).reshape(-1, len(SUMS))
+        return pd.DataFrame({"row": rows} | {
+            name: np.bincount(texts, sums[:, i], len(rows)) for i, name in enumerate(SUMS)})
+
+    answered = "chunk string, rows array<long>, texts array<short>, sums array<double>"
+    asked = texts.select("row", "tokens").mapInPandas(ask, f"{answered}, part long, keys array<long>")
     held = terms.select(F.pmod("key", F.lit(parts)).cast("long").alias("part"), "key", *SUMS[1:])
-    sums = asked.groupBy("part").cogroup(held.groupBy("part")).applyInPandas(
-        answer, "row long, " + ", ".join(f"{name} double" for name in SUMS))
+    answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInPandas(answer, answered)
+    sums = answers.groupBy("chunk").applyInPandas(
+        add_up, "row long, " + ", ".join(f"{name} double" for name in SUMS))
     return sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in SUMS)).withColumns(
         {name: F.col(name).cast("long") for name in SUMS[:2]})
 

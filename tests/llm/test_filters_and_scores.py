@@ -101,6 +101,12 @@ def test_language_model_is_normalised_and_beats_single_words(spark, documents, o
     held = language_model.score_texts(docs.where("row >= 300"), model).agg(
         F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
     assert held[2] == 3100 and held[0] > 0.75 * held[1]
+    # Repeated rows add up, in however many parts the model is looked up.
+    scores = "row", "n_tokens", "n_known", "score"
+    once = language_model.score_texts(docs, model).select(*scores).orderBy("row").toPandas()
+    twice = language_model.score_texts(docs.union(docs), model, parts=7).select(*scores).orderBy("row").toPandas()
+    assert twice["row"].equals(once["row"])
+    assert (twice - 2 * once).drop(columns="row").abs().to_numpy().max() < 1e-9
 
     counts = Counter(w for text in texts[:300] for w in [*text.split(), ""])
     total = sum(counts.values())
