@@ -35,8 +35,6 @@ from logloom.session import job_folder
 
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
-#: Rarer bigrams are left out of the model; their words are backed off to.
-LEAST_BIGRAM_COUNT = 2
 #: Every task knows the words and the bigrams that make up at least one part in
 #: so many of the training tokens: at most this many words and this many bigrams.
 FREQUENT = 1_000_000
@@ -58,11 +56,11 @@ def token_hashes(text: Column) -> Column:
     return F.transform(F.array_append(words, F.lit("")), lambda w: F.xxhash64(w))
 
 
-def discounts(counts: dict[int, int], least: int = 1) -> list[float]:
+def discounts(counts: dict[int, int]) -> list[float]:
     """Good-Turing factors for counts 0 to RELIABLE, given how many entries have each count.
 
     Where the counts of counts are too uneven for the formula, half a count is
-    taken off instead.  Counts below ``least`` keep nothing.
+    taken off instead.
     """
     n = [0, *(counts.get(r, 0) for r in range(1, RELIABLE + 2))]
     excess = (RELIABLE + 1) * n[RELIABLE + 1] / n[1] if n[1] else 1.0
@@ -71,7 +69,7 @@ def discounts(counts: dict[int, int], least: int = 1) -> list[float]:
         factor = 0.0
         if n[r] and excess < 1:
             factor = ((r + 1) * n[r + 1] / (r * n[r]) - excess) / (1 - excess)
-        factors.append(0.0 if r < least else factor if 0 < factor < 1 else 1 - 0.5 / r)
+        factors.append(factor if 0 < factor < 1 else 1 - 0.5 / r)
     return factors
 
 
@@ -130,11 +128,10 @@ def _train(texts: DataFrame, folder: str) -> BackoffModel:
     counted = pairs.groupBy("previous", "word").agg(F.count("*").alias("count"))
     # Both parts of the union read one shuffle.  Words have no previous word there.
     counts = written(
-        counted.where(F.col("count") >= LEAST_BIGRAM_COUNT)
-        .union(counted.groupBy("word").agg(F.sum("count").alias("count"))
-               .select(F.lit(None).cast("long"), "word", "count")), f"{folder}/counts")
+        counted.union(counted.groupBy("word").agg(F.sum("count").alias("count"))
+                      .select(F.lit(None).cast("long"), "word", "count")), f"{folder}/counts")
     unigrams = counts.where(F.col("previous").isNull()).select("word", "count")
-    kept = counts.where(F.col("previous").isNotNull())
+    pair_counts = counts.where(F.col("previous").isNotNull())
     totals = unigrams.agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).first()
     tokens = totals.tokens or 0
 
@@ -145,23 +142,24 @@ def _train(texts: DataFrame, folder: str) -> BackoffModel:
     words = unigrams.select("word", "count",
                             (discounted(F.col("count"), factors) / whole).alias("p"))
 
-    # Every token ends one bigram, so those that occur once are what the others leave.
-    once = tokens - (kept.agg(F.sum("count")).first()[0] or 0)
-    factors = discounts({**counts_of_counts(kept), 1: once}, LEAST_BIGRAM_COUNT)
-    context = words.select(F.col("word").alias("previous"), F.col("count").alias("context_count"))
+    factors = discounts(counts_of_counts(pair_counts))
+    seen = (pair_counts.join(words.select("word", F.col("p").alias("word_p")), "word")
+            .withColumn("kept", discounted(F.col("count"), factors)))
+    # Sums per context are made before the shuffle, as frequent words have many followers.
+    followers = seen.groupBy(F.col("previous").alias("word")).agg(
+        F.sum("kept").alias("kept"), F.sum("word_p").alias("word_p"))
     # Half a count more in every context leaves something to share out in each.
-    seen = (kept.join(words.select("word", F.col("p").alias("word_p")), "word").join(context, "previous")
-            .select("previous", "word", "count", "word_p",
-                    (discounted(F.col("count"), factors) / (F.col("context_count") + 0.5)).alias("p")))
-    backoff = seen.groupBy(F.col("previous").alias("word")).agg(
-        ((1 - F.sum("p")) / (1 - F.sum("word_p"))).alias("backoff"))
-    words = written(words.join(backoff, "word", "left").select(
+    context_count = F.col("count") + 0.5
+    words = written(words.join(followers, "word", "left").select(
         "word", "count", F.log10("p").alias("log_p"),
-        F.coalesce(F.log10("backoff"), F.lit(0.0)).alias("log_backoff")), f"{folder}/words")
+        F.coalesce(F.log10((1 - F.col("kept") / context_count) / (1 - F.col("word_p"))), F.lit(0.0))
+        .alias("log_backoff")), f"{folder}/words")
+    context = words.select(F.col("word").alias("previous"),
+                           (F.log10(context_count) + F.col("log_backoff")).alias("log_context"))
     bigrams = written(
-        seen.join(words.select(F.col("word").alias("previous"), "log_backoff"), "previous").select(
+        seen.join(context, "previous").select(
             "previous", "word", "count",
-            (F.log10("p") - F.log10("word_p") - F.col("log_backoff")).alias("gain")), f"{folder}/bigrams")
+            (F.log10("kept") - F.log10("word_p") - F.col("log_context")).alias("gain")), f"{folder}/bigrams")
     return BackoffModel(words, bigrams, tokens, totals.words, math.log10((whole - known) / whole))
 
 

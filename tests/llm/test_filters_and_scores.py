@@ -118,3 +118,13 @@ def test_language_model_is_normalised_and_beats_single_words(spark, documents, o
     assert (second.n_tokens, second.n_known) == (1, 1)
     empty = language_model.train(docs.limit(0))
     assert language_model.score_texts(docs, empty).count() == 400
+
+
+def test_language_model_uses_word_pairs_seen_once(spark, documents):
+    docs = documents(["a b", "a b", "a c"]).select(
+        F.col("doc_id").alias("row"), language_model.token_hashes(F.col("text")).alias("tokens"))
+    model = language_model.train(docs)
+    assert sorted(r["count"] for r in model.bigrams.collect()) == [1, 1, 2, 2, 3]
+    # Half a count is taken off "a" at the start, "c" after "a" and the end after "c".
+    scores = {r.row: r.score for r in language_model.score_texts(docs, model).collect()}
+    assert scores[2] == pytest.approx(math.log10(2.5 / 3.5 * 0.5 / 3.5 * 0.5 / 1.5))
