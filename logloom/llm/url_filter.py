@@ -72,9 +72,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES,
 
     The longest fitting rule decides; without one, ``rule`` is null and the
     classifier decides.  It learns from ``labelled`` (``url``, ``verdict``), by
-    default from pages that a rule decides, and from at most TRAINING_ROWS rows,
-    chosen by URL hash.  Without labels it allows everything.  Repeated rows are
-    judged each.
+    default from pages that a rule decides, and from at most TRAINING_ROWS distinct
+    rows of host, path and verdict, chosen by hash.  Without labels it allows
+    everything.  Repeated rows are judged each.
     """
     host, path = url_parts(F.col("url"))
     parted = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
@@ -87,13 +87,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES,
     ruled = parted.select("*", decided(lambda r: r.text).alias("rule"),
                           decided(lambda r: r.verdict).alias("ruled"))
     if labelled is None:
-        examples = ruled.where("ruled IS NOT NULL").select("url", "host", "path", "ruled")
+        examples = ruled.where("ruled IS NOT NULL").select("host", "path", "ruled")
     else:
         examples = labelled.where("verdict IS NOT NULL").select(
-            "url", host.alias("host"), path.alias("path"), F.col("verdict").alias("ruled"))
+            host.alias("host"), path.alias("path"), F.col("verdict").alias("ruled"))
     hashing = HashingTF(inputCol="grams", outputCol="features", numFeatures=BUCKETS, binary=True)
     grams = character_grams(F.col("host"), F.col("path"))
-    chosen = (examples.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS)
+    # Often repeated URLs, also with changing query strings, would crowd out the others.
+    chosen = (examples.distinct().orderBy(F.xxhash64("host", "path"), "host", "path", "ruled")
+              .limit(TRAINING_ROWS)
               .select(grams.alias("grams"), (F.col("ruled") == "block").cast("double").alias("label"))
               .checkpoint())
     kinds = [row.label for row in chosen.select("label").distinct().collect()]

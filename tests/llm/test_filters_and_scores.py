@@ -32,6 +32,20 @@ def test_url_classifier_on_held_out_urls(spark):
         "verdict = label").count() >= 95
 
 
+def test_url_classifier_learns_beside_often_repeated_urls(spark):
+    rows = [(i, f"http://{'casino' if i % 2 else 'school'}{i}.example/p{i}", "block" if i % 2 else "allow")
+            for i in range(300)]
+    table = spark.createDataFrame(rows, "page_id long, url string, verdict string")
+    labelled = table.where("page_id < 200").select("url", "verdict")
+    first = labelled.orderBy(F.xxhash64("url")).limit(1)
+    copies = first.crossJoin(spark.range(url_filter.TRAINING_ROWS))
+    same_page = copies.select(F.concat("url", F.lit("?visit="), "id"), "verdict")
+    for repeated in copies.drop("id"), same_page:
+        judged = url_filter.judge_urls(table.where("page_id >= 200"), [], labelled.union(repeated))
+        assert judged.join(table.select("page_id", F.col("verdict").alias("label")), "page_id").where(
+            "verdict = label").count() >= 95
+
+
 def test_personal_data(spark, odd_documents):
     # Addresses and numbers are made up for the test.
     text = ("write to a.b@mail.example, call +1 (456) 555-2186 or 456-555-2186, "
