@@ -1,8 +1,9 @@
 """Vector tables, and searches of a stated set of queries against all rows.
 
 Queries are taken in blocks of a fixed size.  One block at a time is sent to
-all tasks, which scan their share of the rows and return their best few for
-each query.  Memory depends on the block, never on the number of rows.
+all tasks, which scan their share of the rows and write their best few for each
+query before the next block is read.  Memory depends on the block, never on the
+number of rows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import job_folder
+
 #: Queries sent to all tasks at a time; 16,384 vectors of 64 numbers take 8 MB.
 QUERIES_AT_A_TIME = 16_384
 
@@ -53,11 +56,12 @@ def search_in_blocks(vectors: DataFrame, queries: DataFrame, k: int, score_type:
     partition for them.  Ties go to the smaller ``vec_id``.
     """
     blocks = max(1, -(-queries.count() // QUERIES_AT_A_TIME))
-    found = None
+    folder, schema = job_folder(vectors.sparkSession, "vector_matches"), FOUND.format(score_type)
     for block in range(blocks):
-        share = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow()
-        part = vectors.mapInArrow(task(share), FOUND.format(score_type))
-        found = part if found is None else found.union(part)
+        share = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)
+        # No name is kept for the collected block, so that it is freed before the next.
+        vectors.mapInArrow(task(share.toArrow()), schema).write.mode("append").parquet(folder)
+    found = vectors.sparkSession.read.schema(schema).parquet(folder)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

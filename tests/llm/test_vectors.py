@@ -1,8 +1,12 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from logloom.llm import vectors as blocks
 from logloom.llm.neighbours import nearest_neighbours
-from logloom.llm.top_k import exact_top_k
+from logloom.llm.top_k import exact_top_k, threshold_search
+from logloom.session import checkpoint_root
 
 ODD = [(900, None), (950, [0.0] * 8), (1000, [float("nan")] * 8), (1050, [None] + [1.0] * 7),
        (None, [1.0] * 8), (1100, [1.0] * 3), (1150, [])]
@@ -53,3 +57,20 @@ def test_neighbours_reach_the_recall(vectors):
     assert np.mean(hits) >= 0.9 * 20
     for row in found.itertuples():
         assert row.score == pytest.approx(rows[row.query_id] @ rows[row.vec_id], rel=1e-12)
+
+
+def test_matches_are_written_before_the_next_block_of_queries(spark, vectors, monkeypatch):
+    rows = blocks.usable_vectors(vectors[1])
+    queries = rows.where("vec_id % 50 = 0")
+    whole = blocks.search_in_blocks(rows, queries, 5, "long", threshold_search(5)).collect()
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before, written = set(folder.rglob("*.parquet")), []
+
+    def task(share):
+        written.append(len(set(folder.rglob("*.parquet")) - before))
+        return threshold_search(5)(share)
+
+    monkeypatch.setattr(blocks, "QUERIES_AT_A_TIME", 6)
+    found = blocks.search_in_blocks(rows, queries, 5, "long", task).collect()
+    assert sorted(found) == sorted(whole)
+    assert len(written) == 3 and 0 == written[0] < written[1] < written[2]
