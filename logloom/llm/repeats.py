@@ -261,12 +261,8 @@ def cut_out(data: bytes, spans: list[dict], length: int) -> tuple[bytes, int]:
     return b"".join(kept), removed
 
 
-def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
-    """``docs`` with ``kept``, the remaining bytes of each text, and ``removed_spans``.
-
-    Null texts count as empty.  Texts shorter than ``length`` bytes stay whole.
-    Columns named ``kept`` and ``removed_spans`` are replaced.
-    """
+def _cut_rows(docs: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Each of ``docs`` as ``row``, with ``cut``: its ``kept`` bytes and ``removed_spans``."""
 
     @F.arrow_udf("kept binary, removed_spans long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -277,11 +273,30 @@ def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True)
                                           ["kept", "removed_spans"])
 
     spans = repeated_spans(docs, length, keep_first)
-    others = [c for c in docs.columns if c not in ("kept", "removed_spans")]
-    rows = docs.select(F.struct(*others).alias("row"), F.col("doc_id").cast("long"),
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long"),
                        F.xxhash64("text").alias("text_hash"))
     return (rows.join(spans, texts_match(rows, spans), "left")
-            .select("row", cut("row.text", "spans").alias("cut")).select("row.*", "cut.*"))
+            .select("row", cut("row.text", "spans").alias("cut")))
+
+
+def without_repeats(docs: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
+    """``docs`` with ``kept``, the remaining bytes of each text, and ``removed_spans``.
+
+    Null texts count as empty.  Texts shorter than ``length`` bytes stay whole.
+    Columns named ``kept`` and ``removed_spans`` are replaced.
+    """
+    others = [c for c in docs.columns if c not in ("kept", "removed_spans")]
+    return _cut_rows(docs, length, keep_first).select(*[f"row.{c}" for c in others], "cut.*")
+
+
+def with_shorter_text(docs: DataFrame, length: int = 400) -> DataFrame:
+    """``docs`` with ``text`` cut where an earlier text, or the text itself, had a passage before.
+
+    All other columns stay as they are, and so do texts without such a passage.
+    """
+    text = F.when(F.col("cut.removed_spans") > 0, as_text(F.col("cut.kept"))).otherwise(F.col("row.text"))
+    return _cut_rows(docs, length, True).select(
+        *[text.alias(c) if c == "text" else F.col(f"row.{c}") for c in docs.columns])
 
 
 def as_text(kept: Column) -> Column:

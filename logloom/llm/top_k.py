@@ -15,12 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from logloom.llm.tables import read_table
-from logloom.llm.vectors import BestFound, as_matrix, search_in_blocks, usable_vectors
-
-#: Components are multiplied by this and rounded down to whole numbers.
-SCALE = 256
-#: Up to here doubles add and multiply whole numbers exactly.
-EXACT = 2.0**53
+from logloom.llm.vectors import (
+    EXACT, BestFound, as_matrix, exact_products, search_in_blocks, usable_vectors, whole_numbers,
+)
 
 _FIRST_READ = 64
 
@@ -30,11 +27,14 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         self.ids, self.rows = ids, rows
+        self.greatest = np.abs(rows).max(initial=0)
+        self.met = 0  # rows scored in the last search
         self.order = np.argsort(rows, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(rows, self.order.T, axis=0).T.copy()
 
     def search(self, query: np.ndarray, number: int, best: BestFound) -> None:
-        count = len(self.ids)
+        count, self.met = len(self.ids), 0
+        small = self.greatest * np.abs(query).max(initial=0) * len(query) < EXACT
         used = np.flatnonzero(query)
         rising = query[used] < 0  # for these, the smallest components are best
         met = np.zeros(count, bool)
@@ -48,7 +48,9 @@ class SortedLists:
                 upto = count
             rows = np.flatnonzero(fresh & ~met)
             met |= fresh
-            scores = (self.rows if len(rows) == count else self.rows[rows]) @ query
+            self.met += len(rows)
+            scored = self.rows if len(rows) == count else self.rows[rows]
+            scores = scored @ query if small else exact_products(scored, query)
             good = scores >= best.bar(number)
             if good.any():
                 rows, scores = rows[good], scores[good]
@@ -57,28 +59,23 @@ class SortedLists:
                     rows, scores = rows[scores >= least], scores[scores >= least]
                 best.add(number, self.ids[rows], scores)
             last = np.where(rising, self.values[used, upto - 1], self.values[used, count - upto])
-            if best.bar(number) > last @ query[used]:
+            slack = 1e-12 * (np.abs(last) @ np.abs(query[used]))  # for sums that doubles round
+            if best.bar(number) > last @ query[used] + slack:
                 break
             read, upto = upto, min(4 * upto, count)
 
 
-def whole_numbers(vectors: np.ndarray) -> np.ndarray:
-    return np.floor(SCALE * vectors)
-
-
 def threshold_search(k: int) -> Callable[[pa.Table], Callable]:
     def task(queries: pa.Table) -> Callable:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not queries.num_rows:
                 return
             wanted = whole_numbers(as_matrix(queries["embedding"], queries.num_rows))
-            best = BestFound(queries["vec_id"].to_numpy(), k)
+            best = BestFound(queries["vec_id"].to_numpy(), k, np.int64)
             for batch in batches:
                 if not batch.num_rows:
                     continue
                 rows = whole_numbers(as_matrix(batch["embedding"], batch.num_rows))
-                if np.abs(rows).max() * np.abs(wanted).max() * rows.shape[1] >= EXACT:
-                    raise ValueError("components are too large for exact scores")
                 lists = SortedLists(batch["vec_id"].to_numpy(), rows)
                 for number, query in enumerate(wanted):
                     lists.search(query, number, best)
@@ -94,8 +91,8 @@ def exact_top_k(rows: DataFrame, query_condition: str, k: int = 5) -> DataFrame:
 
     Scores are inner products of the whole-number components.  A row never
     answers itself; with fewer than ``k`` others all are returned.  See
-    ``usable_vectors`` for rows that take no part.  Scores of 2**53 and more
-    would not be exact and raise an error.
+    ``usable_vectors`` for rows that take no part.  Scores that no long can
+    hold become the nearest number that it can.
     """
     vectors = usable_vectors(rows)
     return search_in_blocks(vectors, vectors.where(query_condition), k, "long", threshold_search(k))
