@@ -16,6 +16,8 @@ from logloom.session import job_folder
 
 #: Documents with this toxicity score or more are rejected.
 TOXIC = 0.7
+#: Passages that repeat for this many bytes are removed: about 45 words of prose.
+REPEATED_BYTES = 250
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,10 +34,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that an earlier document, or the text itself, had before."""
-    cut = repeats.without_repeats(docs)
-    shortened = cut.withColumn("text", F.when(F.col("removed_spans") > 0, repeats.as_text(F.col("kept")))
-                               .otherwise(F.col("text")))
-    return with_new_length(shortened.select(*docs.columns))
+    return with_new_length(repeats.with_shorter_text(docs, REPEATED_BYTES))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
