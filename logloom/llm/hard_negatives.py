@@ -148,8 +148,10 @@ def _fill_windows(k: int, same_label: bool) -> Callable[[pa.Table], Callable]:
                         unsettled = (above > lowest) & (top >= lowest)
                         if not unsettled.any():
                             break
-                        down = top - min(reach, 1) * (np.where(unsettled, top, 0) - lowest)
-                        threshold = np.minimum(np.maximum(down, lowest), above)
+                        threshold = lowest
+                        if reach < 1:  # the last step goes down to the lowest without rounding
+                            down = top - reach * (np.where(unsettled, top, 0) - lowest)
+                            threshold = np.minimum(np.maximum(down, lowest), above)
                         possible = (bounds >= threshold) & (bounds < above) & unsettled
                         _offer(windows, index, rows, ids, anchors[part], first, possible)
                         above, reach = threshold, 2 * reach

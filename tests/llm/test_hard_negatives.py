@@ -21,12 +21,13 @@ def by_scoring_all(rows, labels, anchors):
     return sorted(found)
 
 
-@pytest.mark.parametrize("dimensions, scale", [(4, 1), (20, 0.02), (5, 1e6)])
-def test_negatives_equal_scoring_all(spark, dimensions, scale):
+@pytest.mark.parametrize("dimensions, scale, kinds", [(4, 1, 3), (20, 0.02, 3), (5, 1e6, 3), (30, 1, 80)])
+def test_negatives_equal_scoring_all(spark, dimensions, scale, kinds):
+    """With 80 labels most anchors have fewer than five positives."""
     draw = np.random.default_rng(dimensions)
     rows = draw.normal(size=(300, dimensions)) * scale
     rows[50:150], rows[200:210] = rows[50], 0  # a very common vector, and zeros
-    labels = draw.integers(0, 3, 300).tolist()
+    labels = draw.integers(0, kinds, 300).tolist()
     table = [(i, row.tolist(), label, "x") for i, (row, label) in enumerate(zip(rows, labels))]
     odd = [(vec_id, vector, 1, "x") for vec_id, vector in ODD] + [(990, rows[0].tolist(), None, "x")]
     found = hard_negatives(spark.createDataFrame(table + table[:4] + odd, SCHEMA).repartition(3),
