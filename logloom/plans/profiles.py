@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ from logloom.operators.profile_fold import (
 )
 from logloom.operators.ranking import top_n_per_group
 from logloom.session import job_folder, table_path
-from logloom.sinks.store import SnapshotStore, is_committed
+from logloom.sinks.commits import is_committed
+from logloom.sinks.store import SnapshotStore
 from logloom.sources.lines import read_lines
 
 QUALIFIERS = ("mdn",) + PROFILE_VALUES
@@ -222,15 +224,23 @@ def profile_usage_union(profiles: DataFrame, totals: DataFrame) -> DataFrame:
 
 # --- refresh ----------------------------------------------------------------
 
-def refresh_profiles(usage: DataFrame, weights: DataFrame, priors: DataFrame) -> DataFrame:
+def refresh_profiles(usage: DataFrame, weights: DataFrame, priors: DataFrame,
+                     only_active: bool = False) -> DataFrame:
     """Fold app usage into the priors; one rounded row per stored or active mdn.
 
     ``usage`` holds kept records (mdn, duration, app_id); ``priors`` holds
-    (mdn, seven values).
+    (mdn, seven values).  With ``only_active``, stored subscribers without usage
+    are left out.
     """
-    apps = apps_in_fold_order(usage_totals(usage), weights, "mdn")
+    return refresh_totals(usage_totals(usage), weights, priors, only_active)
+
+
+def refresh_totals(totals: DataFrame, weights: DataFrame, priors: DataFrame,
+                   only_active: bool = False) -> DataFrame:
+    """``refresh_profiles`` for usage that is already summed per (mdn, app id)."""
+    apps = apps_in_fold_order(totals, weights, "mdn")
     aligned = priors.select("mdn", F.struct(*PROFILE_VALUES).alias("prior")).join(
-        apps, "mdn", "full")
+        apps, "mdn", "right" if only_active else "full")
     folded = aligned.select("mdn", fold_profile("prior", "apps").alias("_p"))
     return round_profiles(folded.select("mdn", *[F.col(f"_p.{c}").alias(c)
                                                  for c in PROFILE_VALUES]))
@@ -313,15 +323,14 @@ def run_refresh(store: ProfileStore, usage: DataFrame, weights: DataFrame,
 
     Rerunning a committed ``run_id`` returns that run's snapshot unchanged.
     """
-    if run_id in store.runs():
+    if store.has(run_id):
         return store.read(run_id)
     current = store.current()
     if current is None:
-        current = seed_priors if seed_priors is not None else _empty_profiles(store.spark)
-    # The refresh returns every stored mdn (the store is its prior) plus the
-    # new ones, so the upserted table is the refreshed table itself; writing
-    # it directly avoids computing the refresh a second time for an anti-join.
-    return store.write(refresh_profiles(usage, weights, current), run_id)
+        priors = seed_priors if seed_priors is not None else _empty_profiles(store.spark)
+        return store.write(refresh_profiles(usage, weights, priors), run_id)
+    # Stored profiles are rounded already, so those without usage stay as they are.
+    return store.upsert(refresh_profiles(usage, weights, current, only_active=True), run_id)
 
 
 def daily_usage_totals(usage: DataFrame) -> DataFrame:
@@ -331,30 +340,66 @@ def daily_usage_totals(usage: DataFrame) -> DataFrame:
 
 
 def run_daily_refreshes(store: ProfileStore, usage: DataFrame, weights: DataFrame,
-                        seed_priors: DataFrame) -> DataFrame:
+                        seed_priors: DataFrame, landed: DataFrame | None = None) -> DataFrame:
     """One refresh per landing day without one, in date order, each seeded by the run before.
 
-    A store that is used again gets runs for its new days only.  The usage log
-    is read once and reduced to totals per (day, mdn, app), written beside the
-    store.  One pass over them yields the snapshots of all new days.  The list
-    of days is the only thing brought to the driver.
+    Days are those of ``landed`` (column ``log_date``), which may include days
+    without usable records; by default those of ``usage``.  A day without usage
+    commits the table of the day before again.  The usage of new days is read once
+    and reduced to totals per (day, mdn, app), written beside the store.  One new
+    day is upserted; several are folded in one pass.  Only lists of days are
+    brought to the driver.  Every run notes in which call it was made.
     """
     spark = store.spark
+    last = store.log.last()
+    call = 1 if last is None else last["call"] + 1
+    days = [day for day in _days(usage if landed is None else landed) if not store.has(day.isoformat())]
+    if not days:
+        return seed_priors.limit(0) if last is None else store.current()
     folder = f"{store.path}/_usage_by_day/{uuid.uuid4().hex}"
-    new = ~F.col("log_date").cast("string").isin(store.runs())
-    daily_usage_totals(usage.where(new)).write.parquet(folder)
+    daily_usage_totals(usage.where(F.col("log_date").isin(days))).write.parquet(folder)
     totals = spark.read.parquet(folder)
-    days = [r["log_date"] for r in
-            totals.select("log_date").distinct().orderBy("log_date").collect()]
-    current = store.current()
-    priors = seed_priors if current is None else current
-    if not days:
-        return priors if current is not None else seed_priors.limit(0)
-    store.write_runs(refresh_by_day(totals, weights, priors, days),
-                     [day.isoformat() for day in days])
+    if last is not None and len(days) == 1:
+        changed = refresh_totals(totals, weights, store.current(), only_active=True)
+        return store.upsert(changed, days[0].isoformat(), call=call)
+    used = set(_days(totals)) | ({days[0]} if last is None else set())
+    priors = seed_priors if last is None else store.current()
+    store.write_runs(refresh_by_day(totals, weights, priors, [day for day in days if day in used]),
+                     [day.isoformat() for day in days], call=call)
     return store.current()
 
 
+def _days(rows: DataFrame) -> list[datetime.date]:
+    return [row[0] for row in rows.select("log_date").distinct().orderBy("log_date").collect()]
+
+
+def refresh_runs(store: ProfileStore, usage: DataFrame, seed_priors: DataFrame) -> DataFrame:
+    """What each daily refresh of a store did, one row per landing day.
+
+    ``call`` counts the calls that made the runs; ``subscribers`` are stored after
+    the run, ``added`` not before it, and ``updated`` were stored before and had
+    ``usage`` that day.  Averages leave out profiles with a value outside 0 to 1.
+    """
+    spark = store.spark
+    sound = F.lit(True)
+    for name in PROFILE_VALUES:
+        sound &= F.col(name).between(0, 1)
+    runs = [store.table_of(entry).agg(F.count("*").alias("subscribers"),
+                                    *[F.avg(F.when(sound, F.col(c))).alias(c) for c in PROFILE_VALUES])
+            .select(F.lit(entry["run_id"]).cast("date").alias("log_date"),
+                    F.lit(entry["call"]).alias("call"), "*") for entry in store.log.entries()]
+    if not runs:
+        return spark.createDataFrame([], "log_date date, call int, subscribers long, added long, updated "
+                                     "long, " + ", ".join(f"{c} double" for c in PROFILE_VALUES))
+    active = usage.groupBy("log_date").agg(F.count_distinct("mdn").alias("active"))
+    # One row per day, so the window over all of them stays small.
+    before = F.lag("subscribers", 1, seed_priors.count()).over(Window.orderBy("log_date"))
+    added = F.col("subscribers") - before
+    return (reduce(DataFrame.union, runs).withColumn("added", added).join(active, "log_date", "left")
+            .select("log_date", "call", "subscribers", "added",
+                    (F.coalesce("active", F.lit(0)) - F.col("added")).alias("updated"), *PROFILE_VALUES))
+
+
 # --- jobs over a folder of tables -------------------------------------------
 
 def _usage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -492,9 +537,9 @@ def profile_refresh_daily_job(spark: SparkSession, tables_dir: str,
                               store_path: str | None = None) -> DataFrame:
     """One refresh per landing day, chained through the store."""
     store = ProfileStore(spark, store_path or job_folder(spark, "profile_store_daily"))
-    usage = kept_usage(_usage(spark, tables_dir))
-    return run_daily_refreshes(store, usage, _weights(spark, tables_dir),
-                               _stored(spark, tables_dir))
+    lines = read_lines(spark, table_path(tables_dir, "usage_log"), "log_date")
+    return run_daily_refreshes(store, kept_usage(usage_records(lines)), _weights(spark, tables_dir),
+                               _stored(spark, tables_dir), landed=lines)
 
 
 def profile_refresh_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:

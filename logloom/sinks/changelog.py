@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.sinks.store import is_committed, list_folders
+from logloom.sinks.commits import is_committed, list_folders
 
 
 #: Batches between two merged copies.

@@ -134,7 +134,7 @@ class OrderPipeline:
         self.ranges = ranges
         self.rejects_path = f"{folder}/rejects"
         self.archive_path = f"{folder}/archive"
-        self.counters = SnapshotStore(spark, f"{folder}/counters", ["metric", "key"])
+        self.counters = SnapshotStore(spark, f"{folder}/counters", ["metric", "key"], buckets=1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -1,10 +1,12 @@
 import datetime
+from functools import reduce
 
 import pytest
-
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.plans import labels, profiles
+from logloom.sinks.commits import CommitLog
 
 # Invented usage records: 16 fields, mdn at 0, duration at 12, app id at 15.
 USAGE = [
@@ -181,3 +183,65 @@ def test_exported_cells_read_back_as_the_same_profiles(spark, tmp_path):
     assert cells.count() == 8 * snapshot.count()
     back = profiles.stored_profiles(cells)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, snapshot.collect()))
+
+
+def test_days_without_usable_records_get_their_snapshot(spark, tmp_path):
+    days = [DAY + datetime.timedelta(days=i) for i in range(5)]
+    broken = ["too|short"]  # the first, a middle and the last day hold nothing else
+    lines = reduce(DataFrame.unionByName, [usage_df(spark, USAGE if i in (1, 3) else broken, day)
+                                           for i, day in enumerate(days)])
+    usage = profiles.kept_usage(profiles.usage_records(lines))
+    weights, seed = profiles.app_weights(weights_df(spark)), profiles.stored_profiles(cells_df(spark))
+    at_once = profiles.ProfileStore(spark, str(tmp_path / "at_once"))
+    profiles.run_daily_refreshes(at_once, usage, weights, seed, landed=lines)
+    by_day = profiles.ProfileStore(spark, str(tmp_path / "by_day"))
+    for day in days:
+        seen = F.col("log_date") <= F.lit(day)
+        profiles.run_daily_refreshes(by_day, usage.where(seen), weights, seed, landed=lines.where(seen))
+    assert at_once.runs() == by_day.runs() == [day.isoformat() for day in days]
+    tables = [sorted(map(tuple, at_once.read(run).collect())) for run in at_once.runs()]
+    assert tables == [sorted(map(tuple, by_day.read(run).collect())) for run in by_day.runs()]
+    assert tables[0] == sorted(map(tuple, profiles.round_profiles(seed).collect()))
+    assert tables[1] == tables[2] != tables[3] == tables[4]
+    runs = profiles.refresh_runs(by_day, usage, seed).orderBy("log_date").collect()
+    assert [(r.call, r.subscribers, r.added, r.updated) for r in runs] == [
+        (1, 2, 0, 0), (2, 4, 2, 1), (3, 4, 0, 0), (4, 4, 0, 3), (5, 4, 0, 0)]
+
+
+def test_small_runs_write_few_buckets(spark, tmp_path):
+    store = profiles.ProfileStore(spark, str(tmp_path / "store"))
+    table = spark.range(500).selectExpr("CAST(id AS STRING) AS mdn", "0.5D AS male")
+    store.write(table, "all")
+    store.upsert(spark.createDataFrame([("7", 0.9), ("new", 0.1)], "mdn string, male double"), "two")
+    assert len(list((tmp_path / "store" / "run_id=all").glob("store_bucket=*"))) == 16
+    assert len(list((tmp_path / "store" / "run_id=two").glob("store_bucket=*"))) <= 2
+    rows = {r.mdn: r.male for r in store.current().collect()}
+    assert len(rows) == 501 and rows["7"] == 0.9 and rows["new"] == 0.1 and rows["8"] == 0.5
+    assert store.read("all").where("male <> 0.5").count() == 0
+
+
+def test_refresh_that_fails_part_way_changes_nothing(spark, tmp_path):
+    usage = profiles.kept_usage(profiles.usage_records(usage_df(spark)))
+    weights, seed = profiles.app_weights(weights_df(spark)), profiles.stored_profiles(cells_df(spark))
+    store = profiles.ProfileStore(spark, str(tmp_path / "store"))
+    before = sorted(map(tuple, profiles.run_refresh(store, usage, weights, "r1", seed).collect()))
+    failing = usage.withColumn("duration", F.expr(
+        "CASE WHEN mdn = 'u2' THEN CAST(raise_error('lost') AS BIGINT) ELSE duration END"))
+    with pytest.raises(Exception, match="lost"):
+        profiles.run_refresh(store, failing, weights, "r2", seed)
+    assert store.runs() == ["r1"] and sorted(map(tuple, store.current().collect())) == before
+    after = profiles.run_refresh(store, usage, weights, "r2", seed)
+    assert store.runs() == ["r1", "r2"] and sorted(map(tuple, after.collect())) != before
+
+
+def test_log_finds_its_last_entry_among_thousands(spark, tmp_path, monkeypatch):
+    log = CommitLog(spark, str(tmp_path / "log"))
+    monkeypatch.setattr(log, "_last_number", lambda: 999_998)
+    monkeypatch.setattr(log, "_mark", lambda run_id, number: None)
+    monkeypatch.setattr(log, "_read", lambda name: {"run_id": "before"})
+    log.add("a")
+    monkeypatch.undo()
+    assert log._last_number() == 999_999 and log.last() == {"run_id": "a"}
+    log.add("b", rows=3)  # also marks the entry before, whose job stopped too early
+    assert log.last() == log.find("b") == {"run_id": "b", "rows": 3} and log.find("a") == {"run_id": "a"}
+    assert log.find("c") is None
