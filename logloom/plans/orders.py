@@ -12,6 +12,8 @@ Deliveries of one message (same topic, partition and offset) count once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +24,17 @@ from logloom.functions.time import interval_start, utc_date, utc_hour, utc_hour_
 from logloom.operators.range_lookup import BucketedRanges
 from logloom.operators.ranking import top_n_per_group
 from logloom.session import job_folder, table_path
+from logloom.sinks.commits import CommitLog, is_committed, list_folders
 from logloom.sources.ip_ranges import load_ip_ranges
 from logloom.sources.messages import distinct_messages, read_messages
 
 CLEAN_COLUMNS = ("topic", "partition", "offset", "ts", "user", "ip_num", "category",
                  "product", "price", "quantity", "total")
 
+ARCHIVE_HOUR = ("year", "month", "day", "hour")
+ARCHIVE_COLUMNS = ("topic", "partition", "offset", "user", "ip_num", "category", "product",
+                   "price", "quantity", "total", *ARCHIVE_HOUR)
+
 #: Quantiles of order totals reported per category.
 TOTAL_QUANTILES = (0.5, 0.9, 0.99)
 
@@ -182,38 +189,119 @@ ARCHIVE_SCHEMA = ("topic string, partition int, offset bigint, user string, ip_n
                   "total double, year int, month int, day int, hour int")
 
 
-def archive_orders(orders: DataFrame, path: str, batch_id: int | None = None) -> None:
+def archive_orders(orders: DataFrame, path: str) -> None:
     """Write orders under year/month/day/hour folders of their arrival time.
 
-    Without ``batch_id`` the write replaces only the hour folders it
-    produces (dynamic partition overwrite), so writing the same orders again
-    leaves the archive unchanged.  With ``batch_id`` (a streaming batch) the
-    hour folders go under ``batch_id=<n>/``, which the write replaces as a
-    whole: a replayed batch rewrites exactly its own output.
+    The write replaces only the hour folders it produces, so writing the same
+    orders again leaves the archive unchanged.
+    """
+    _write_hours(with_arrival_hour(orders), path, "dynamic")
+
+
+def _write_hours(orders: DataFrame, path: str, overwrite: str = "static") -> None:
+    """Write orders that have their hour columns under one folder per hour.
 
     Rows are range-partitioned on the hour columns and then the message key:
     each task holds a contiguous run of hours, so the files number about one
     per hour plus one per task, and a hot hour is split over several tasks
     by offset instead of landing in one.
     """
-    parts = ["year", "month", "day", "hour"]
-    out = with_arrival_hour(orders).select(
-        "topic", "partition", "offset", "user", "ip_num", "category", "product",
-        "price", "quantity", "total", *parts)
     tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = out.repartitionByRange(tasks, *parts, "topic", "partition", "offset")
-    if batch_id is None:
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(path))
-    else:
-        out.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
+    (orders.select(*ARCHIVE_COLUMNS)
+     .repartitionByRange(tasks, *ARCHIVE_HOUR, "topic", "partition", "offset")
+     .write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+     .partitionBy(*ARCHIVE_HOUR).parquet(path))
+
+
+class StreamArchive:
+    """An hourly archive that a stream adds to batch by batch.
+
+    Every batch first gets a folder of its own, which writing it again replaces.
+    Once a batch brings orders of a later hour, all batches before it are merged
+    into hour folders, so files number by hours and not by batches.  The log names
+    the merged folders and the last batch that they hold; readers take these and
+    the batches since.  Merged batch folders are not removed; whoever owns the
+    archive may delete all folders ``since=<n>`` but the last.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+        self.log = CommitLog(spark, f"{self.path}/_merges")
+        self.open_hour = None
+
+    def _merged(self) -> tuple[list[str], int]:
+        """Folders of merged batches, and the last batch in them."""
+        last = self.log.last()
+        return ([], -1) if last is None else (last["folders"], last["upto"])
+
+    def _batches(self, upto: int) -> list[str]:
+        """Complete folders of the batches after ``upto``, in no merged folder yet."""
+        folder = f"{self.path}/since={upto}"
+        return [f"{folder}/{name}" for name in list_folders(self.spark, folder, "batch_id=")
+                if is_committed(self.spark, f"{folder}/{name}")]
+
+    def write(self, orders: DataFrame, batch_id: int) -> None:
+        """Archive one batch, first merging those before it if it begins an hour."""
+        hour = orders.agg(F.max(utc_hour("ts"))).first()[0]
+        if self.open_hour is not None and hour is not None and hour > self.open_hour:
+            self.merge(batch_id - 1)
+        self.open_hour = max(filter(None, (hour, self.open_hour)), default=None)
+        _write_hours(with_arrival_hour(orders), f"{self.path}/since={self._merged()[1]}/batch_id={batch_id}")
+
+    def merge(self, upto: int) -> None:
+        """Merge the batches up to ``upto`` that are in no merged folder yet."""
+        folders, merged = self._merged()
+        batches = [name for name in self._batches(merged) if int(name.rpartition("=")[2]) <= upto]
+        if batches:
+            name = f"merged/upto={upto}"
+            _write_hours(self._read(batches), f"{self.path}/{name}")
+            self.log.add(str(upto), upto=upto, folders=[*folders, name])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        tables = [self.spark.read.schema(ARCHIVE_SCHEMA).parquet(folder) for folder in folders]
+        return reduce(DataFrame.unionByName, tables) if tables else self.spark.createDataFrame(
+            [], ARCHIVE_SCHEMA)
+
+    def read(self) -> DataFrame:
+        """All archived orders, each once."""
+        folders, upto = self._merged()
+        return self._read([f"{self.path}/{name}" for name in folders] + self._batches(upto))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an order archive back with its partition columns typed."""
+    if list_folders(spark, path, "since="):
+        return StreamArchive(spark, path).read()
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path)
 
 
+def reconcile(messages: DataFrame, archived: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Delivered messages against what was written of them, per topic and arrival hour.
+
+    Counts of distinct ``messages``, of those found in the archive and in the
+    quarantine, of those ``missing`` from both, and of ``extra`` rows beyond one per
+    message, rows of unknown messages included.
+    """
+    key = ["topic", "partition", "offset"]
+    archive_hour = F.make_timestamp("year", "month", "day", "hour", F.lit(0), F.lit(0), F.lit("UTC"))
+    rows = reduce(DataFrame.unionByName, [
+        table.select(*key, hour.alias("hour"), F.lit(origin).alias("origin")) for table, hour, origin in (
+            (messages, utc_hour("ts"), "delivered"), (archived, archive_hour, "archived"),
+            (quarantined, utc_hour("ts"), "quarantined"))])
+    found = {origin: F.count_if(F.col("origin") == origin)
+             for origin in ("delivered", "archived", "quarantined")}
+    per_message = rows.groupBy(*key).agg(
+        F.coalesce(F.min(F.when(F.col("origin") == "delivered", F.col("hour"))), F.min("hour")).alias("hour"),
+        *[count.alias(origin) for origin, count in found.items()])
+    written = F.col("archived") + F.col("quarantined")
+    known = F.col("delivered") > 0
+    return per_message.groupBy("topic", "hour").agg(
+        F.count_if(known).alias("messages"), F.count_if(known & (F.col("archived") > 0)).alias("archived"),
+        F.count_if(known & (F.col("quarantined") > 0)).alias("quarantined"),
+        F.count_if(known & (written == 0)).alias("missing"),
+        F.sum(F.greatest(written - known.cast("int"), F.lit(0))).alias("extra"))
+
+
 # --- jobs over a folder of tables -------------------------------------------
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:

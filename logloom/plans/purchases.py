@@ -65,10 +65,18 @@ def purchase_quantities(records: DataFrame) -> DataFrame:
     Texts are joined per block of offsets first, so that the rows of a group
     with very many purchases are spread over tasks; only its blocks meet in one.
     """
-    blocks = combine_quantities(
-        records.withColumn("_block", F.shiftright("offset", OFFSET_BLOCK_BITS)),
-        *PURCHASE_KEY, "partition", "_block")
-    return blocks.groupBy(*PURCHASE_KEY).agg(
+    return combine_blocks(combine_by_block(records, *PURCHASE_KEY), *PURCHASE_KEY)
+
+
+def combine_by_block(records: DataFrame, *keys: str) -> DataFrame:
+    """Quantities combined per key, partition and ``_block`` of neighbouring offsets."""
+    return combine_quantities(
+        records.withColumn("_block", F.shiftright("offset", OFFSET_BLOCK_BITS)), *keys, "partition", "_block")
+
+
+def combine_blocks(blocks: DataFrame, *keys: str) -> DataFrame:
+    """The blocks of ``combine_by_block`` joined per key, in the order of their offsets."""
+    return blocks.groupBy(*keys).agg(
         F.expr("listagg(quantity_concat, '') WITHIN GROUP (ORDER BY partition, _block)")
         .alias("quantity_concat"),
         F.sum("quantity_sum").alias("quantity_sum"), F.sum("messages").alias("messages"))

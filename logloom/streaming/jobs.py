@@ -21,6 +21,7 @@ from logloom.session import job_folder, table_path
 from logloom.sinks.changelog import ChangelogTable
 from logloom.sinks.store import SnapshotStore, accumulate_counters
 from logloom.sources.ip_ranges import load_ip_ranges
+from logloom.sources.messages import MESSAGE_SCHEMA, read_messages
 from logloom.streaming.sources import dedupe_redeliveries, stream_files, stream_messages
 
 
@@ -92,13 +93,17 @@ def batch_word_counts_stream(messages: DataFrame, seconds: int = 10) -> DataFram
 
 
 def purchase_rollup_stream(messages: DataFrame, seconds: int = 20) -> DataFrame:
-    """Combined purchase quantities per arrival interval and key."""
+    """Purchase quantities per arrival interval, key, partition and block of offsets.
+
+    No state row holds all texts of a group with very many purchases;
+    ``purchases.combine_blocks`` joins the blocks when the result is read.
+    """
     records = purchases.purchase_records(dedupe_redeliveries(messages),
                                          dedupe=_no_dedupe)
     windowed = records.withColumn("_w", F.window("ts", f"{seconds} seconds"))
-    rolled = purchases.combine_quantities(windowed, "_w", *purchases.PURCHASE_KEY)
-    return rolled.select(F.col("_w.start").alias("batch_start"), *purchases.PURCHASE_KEY,
-                         "quantity_concat", "quantity_sum")
+    rolled = purchases.combine_by_block(windowed, "_w", *purchases.PURCHASE_KEY)
+    return rolled.select(F.col("_w.start").alias("batch_start"), *purchases.PURCHASE_KEY, "partition",
+                         "_block", "quantity_concat", "quantity_sum", "messages")
 
 
 def revenue_counters_stream(messages: DataFrame, ranges: BucketedRanges) -> DataFrame:
@@ -121,19 +126,20 @@ class OrderPipeline:
     """Per micro-batch: quarantine rejects, archive accepted orders, update counters.
 
     The three outputs are written from the same cached batch.  Rejects and
-    the archive are folders per batch id (overwritten on replay); counters
+    the archived batch are folders per batch id (overwritten on replay); counters
     are a snapshot per batch id built from the previous one, skipped when
     that batch id is already committed, so a replay never counts twice.
     Batches without an accepted order leave archive and counters untouched.
     """
 
+    REJECT_SCHEMA = f"{MESSAGE_SCHEMA}, reject_reason string"
     COUNTER_SCHEMA = "metric string, key string, value double"
 
     def __init__(self, spark: SparkSession, folder: str, ranges: BucketedRanges):
         self.spark = spark
         self.ranges = ranges
         self.rejects_path = f"{folder}/rejects"
-        self.archive_path = f"{folder}/archive"
+        self.orders = orders.StreamArchive(spark, f"{folder}/archive")
         self.counters = SnapshotStore(spark, f"{folder}/counters", ["metric", "key"], buckets=1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -148,7 +154,7 @@ class OrderPipeline:
             try:
                 if accepted.isEmpty():
                     return
-                orders.archive_orders(accepted, self.archive_path, batch_id)
+                self.orders.write(accepted, batch_id)
                 deltas = orders.running_counters(orders.with_province(accepted, self.ranges))
                 accumulate_counters(self.counters, deltas, batch_id)
             finally:
@@ -168,7 +174,11 @@ class OrderPipeline:
             [], self.COUNTER_SCHEMA)
 
     def archive(self) -> DataFrame:
-        return orders.read_archive(self.spark, self.archive_path)
+        return self.orders.read()
+
+    def rejects(self) -> DataFrame:
+        """The quarantine of rejected messages."""
+        return self.spark.read.schema(self.REJECT_SCHEMA).parquet(self.rejects_path)
 
 
 # --- per micro-batch offset audit ---------------------------------------------
@@ -285,12 +295,13 @@ def batch_purchase_rollup_job(spark: SparkSession, tables_dir: str,
                               files_per_batch: int | None = None) -> DataFrame:
     """Stream purchases and return the roll-up per 20-second arrival batch."""
     messages = stream_messages(spark, table_path(tables_dir, "purchase_messages"), files_per_batch)
-    return _run_to_table(
-        spark, purchase_rollup_stream(messages, 20),
-        ["batch_start", *purchases.PURCHASE_KEY],
-        "batch_start timestamp, user string, category string, product string, "
-        "price string, quantity_concat string, quantity_sum bigint",
+    key = ["batch_start", *purchases.PURCHASE_KEY]
+    blocks = _run_to_table(
+        spark, purchase_rollup_stream(messages, 20), [*key, "partition", "_block"],
+        "batch_start timestamp, user string, category string, product string, price string, "
+        "partition int, _block bigint, quantity_concat string, quantity_sum bigint, messages bigint",
         "batch_purchase_rollup", folder)
+    return purchases.combine_blocks(blocks, *key).drop("messages")
 
 
 def running_revenue_job(spark: SparkSession, tables_dir: str,
@@ -303,15 +314,30 @@ def running_revenue_job(spark: SparkSession, tables_dir: str,
                          "running_revenue", folder)
 
 
+def run_order_pipeline(spark: SparkSession, tables_dir: str, folder: str,
+                       files_per_batch: int | None = None) -> OrderPipeline:
+    """Process all order messages that are available and return the pipeline with its outputs."""
+    pipeline = OrderPipeline(spark, folder, _ranges(spark, tables_dir))
+    messages = stream_messages(spark, table_path(tables_dir, "order_messages"), files_per_batch)
+    _finish(pipeline.start(messages, f"{folder}/checkpoint"))
+    return pipeline
+
+
 def order_stream_job(spark: SparkSession, tables_dir: str,
                      folder: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
     """Run the order pipeline over the order topics and return the final counters."""
     folder = folder or job_folder(spark, "order_pipeline")
-    pipeline = OrderPipeline(spark, folder, _ranges(spark, tables_dir))
-    messages = stream_messages(spark, table_path(tables_dir, "order_messages"), files_per_batch)
-    _finish(pipeline.start(messages, f"{folder}/checkpoint"))
-    return pipeline.counter_table()
+    return run_order_pipeline(spark, tables_dir, folder, files_per_batch).counter_table()
+
+
+def order_stream_audit_job(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                           files_per_batch: int | None = None) -> DataFrame:
+    """Run the order pipeline and reconcile what it wrote with the messages delivered."""
+    folder = folder or job_folder(spark, "order_pipeline")
+    pipeline = run_order_pipeline(spark, tables_dir, folder, files_per_batch)
+    return orders.reconcile(read_messages(spark, table_path(tables_dir, "order_messages")),
+                            pipeline.archive(), pipeline.rejects())
 
 
 def message_landing_job(spark: SparkSession, tables_dir: str,

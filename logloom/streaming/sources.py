@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import posixpath
+import zlib
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logloom.sources.messages import MESSAGE_KEY, MESSAGE_SCHEMA
+from logloom.sources.messages import MESSAGE_SCHEMA
 
 #: Keeps stream state on disk, where it may outgrow memory.
 DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: Offsets whose deliveries are remembered in one state row; a power of two.
+OFFSETS_PER_BLOCK = 1 << 16
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -60,8 +69,27 @@ def dedupe_redeliveries(messages: DataFrame) -> DataFrame:
     """Each message of a stream once, however late it or its repeats arrive.
 
     Topic partitions are read at different speeds and files come late, so no
-    arrival time tells that a message cannot follow.  The state therefore
-    holds one key for every message, on disk.
+    arrival time tells that a message cannot follow.  The state therefore marks
+    every offset that was seen, for good, in one row per block of neighbouring
+    offsets.  A block without gaps takes a few bytes, any other at most one bit
+    per offset.
     """
     messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    columns = messages.columns
+    block = F.shiftright("offset", OFFSETS_PER_BLOCK.bit_length() - 1)
+
+    def first_deliveries(key: tuple, chunks: Iterator[pd.DataFrame],
+                         state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(OFFSETS_PER_BLOCK, bool)
+        if state.exists:
+            seen = np.unpackbits(np.frombuffer(zlib.decompress(state.get[0]), np.uint8)).astype(bool)
+        for rows in chunks:
+            place = rows["offset"].to_numpy() % OFFSETS_PER_BLOCK
+            new = ~seen[place] & ~rows["offset"].duplicated().to_numpy()
+            seen[place] = True
+            yield rows.loc[new, columns]
+        state.update((zlib.compress(np.packbits(seen).tobytes()),))
+
+    return (messages.withColumn("_block", block).groupBy("topic", "partition", "_block")
+            .applyInPandasWithState(first_deliveries, messages.schema, "seen binary", "append",
+                                    GroupStateTimeout.NoTimeout))

@@ -1,11 +1,13 @@
+import datetime
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.plans import geo, orders, profiles, ranking, words
+from logloom.plans import geo, orders, profiles, purchases, ranking, words
 from logloom.session import table_path
 from logloom.sinks.changelog import ChangelogTable
+from logloom.sources.messages import MESSAGE_SCHEMA
 from logloom.streaming import jobs
 from tests.helpers import collect, normalize
 
@@ -119,6 +121,10 @@ def test_offset_audit_per_micro_batch(spark, small_tables, tmp_path):
     (jobs.running_word_counts_job, "text_messages", words.word_counts_job),
     (jobs.running_revenue_job, "order_messages",
      lambda spark, tables: orders.running_counters(orders._located(spark, tables))),
+    (jobs.batch_word_counts_job, "text_messages", words.batch_word_counts_job),
+    (jobs.batch_purchase_rollup_job, "purchase_messages", purchases.batch_purchase_rollup_job),
+    (jobs.order_stream_job, "order_messages",
+     lambda spark, tables: orders.running_counters(orders._located(spark, tables))),
     (jobs.message_landing_job, "text_messages",
      lambda spark, tables: spark.read.parquet(table_path(tables, "text_messages"))
      .dropDuplicates(["topic", "partition", "offset"])),
@@ -157,3 +163,68 @@ def test_merged_changes_read_the_same(spark, tmp_path):
     assert ("a", 4) in collect(merging.read(schema))
     # What the copy holds is not read again.
     assert not any("batch_id=2" in name for name in merging.read(schema).inputFiles())
+
+
+def test_order_outputs_reconcile_after_a_restart_in_mid_batch(spark, small_tables, tmp_path, monkeypatch):
+    """Newest messages first; the second batch fails after its archive was written."""
+    tables, work = str(tmp_path / "tables"), str(tmp_path / "job")
+    folder, chunks = split_table(spark, table_path(small_tables, "order_messages"), tables,
+                                 "order_messages", 3, order_col="ts")
+    spark.read.parquet(table_path(small_tables, "ip_ranges")).write.parquet(table_path(tables, "ip_ranges"))
+    chunks[1].coalesce(1).write.mode("append").parquet(folder)
+    jobs.order_stream_audit_job(spark, tables, folder=work)
+    chunks[2].union(chunks[1]).coalesce(1).write.mode("append").parquet(folder)
+    with monkeypatch.context() as failing:
+        failing.setattr(jobs, "accumulate_counters", lambda *args: 1 / 0)
+        with pytest.raises(Exception, match="division by zero"):
+            jobs.order_stream_audit_job(spark, tables, folder=work)
+    chunks[0].coalesce(1).write.mode("append").parquet(folder)
+    audit = jobs.order_stream_audit_job(spark, tables, folder=work, files_per_batch=1).collect()
+    validated = orders.validate_orders(orders._messages(spark, small_tables))
+    rejected = F.count_if(F.col("reject_reason").isNotNull())
+    expected = validated.groupBy("topic", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count("*"), F.count("*") - rejected, rejected, F.lit(0), F.lit(0))
+    assert sorted(map(tuple, audit)) == sorted(map(tuple, expected.collect()))
+
+
+def test_reconcile_tells_what_is_missing_and_extra(spark):
+    hour = datetime.datetime(2026, 3, 2, 5)
+    messages = spark.createDataFrame([("t", 0, n, hour, "v") for n in (0, 1, 2, 2, 3)], MESSAGE_SCHEMA)
+    archived = messages.where("offset < 2").union(messages.where("offset = 1")).selectExpr(
+        "*", "2026 AS year", "3 AS month", "2 AS day", "5 AS hour")
+    quarantined = messages.where("offset = 0").union(messages.where("offset = 3").selectExpr(
+        "topic", "partition", "offset + 6 AS offset", "ts", "value"))
+    rows = orders.reconcile(messages, archived, quarantined).collect()
+    assert [tuple(row)[2:] for row in rows] == [(4, 2, 1, 2, 3)]
+
+
+def test_archived_hours_are_merged(spark, tmp_path):
+    archive = orders.StreamArchive(spark, str(tmp_path))
+    written = []
+    for batch_id in range(7):  # three batches an hour; the last one brings an early hour again
+        at = datetime.datetime(2026, 3, 2, 2 + batch_id // 3 if batch_id < 6 else 2, 10 * (batch_id % 3))
+        rows = [("t", 0, 10 * batch_id + i, at, "u", 1, "c", "p", 1.0, 1.0, 1.0) for i in range(4)]
+        batch = spark.createDataFrame(rows, "topic string, partition int, offset bigint, ts timestamp, "
+                                      "user string, ip_num bigint, category string, product string, "
+                                      "price double, quantity float, total double").coalesce(1)
+        archive.write(batch, batch_id)
+        archive.write(batch, batch_id)  # a batch that is written again counts once
+        written += [row[2] for row in rows]
+        assert sorted(r.offset for r in orders.read_archive(spark, str(tmp_path)).collect()) == written
+    batches = {name.split("batch_id=")[1].split("/")[0] for name in archive.read().inputFiles()
+               if "batch_id=" in name}
+    assert batches == {"3", "4", "5", "6"}
+    archive.merge(6)
+    assert not any("batch_id=" in name for name in archive.read().inputFiles())
+    assert sorted(r.offset for r in archive.read().collect()) == written
+
+
+
+def test_state_holds_one_row_per_block_of_offsets(spark, small_tables, tmp_path):
+    messages = jobs.stream_messages(spark, table_path(small_tables, "text_messages"))
+    table = ChangelogTable(spark, str(tmp_path / "table"), ["word"])
+    query = jobs.run_changelog(jobs.word_counts_stream(messages), table, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    rows = [operator["numRowsTotal"] for progress in query.recentProgress
+            for operator in progress["stateOperators"] if "WithState" in operator["operatorName"]]
+    assert rows and max(rows) == 3  # one per topic partition
