@@ -2,8 +2,9 @@
 
 Spark plans a bare ``BETWEEN`` join as a nested loop.  Instead both sides get
 a bucket key (the address shifted right by ``shift`` bits); ranges are copied
-into every bucket they touch, and the join is an equality on the bucket with
-the bounds as a residual condition.  Ranges are disjoint, so each address
+into the buckets they touch, and the join is an equality on the bucket with
+the bounds as a residual condition.  Very wide ranges have larger buckets, which
+add one such join per size.  Ranges are disjoint, so each address
 matches at most once and the lookup keeps exactly one row per input row.
 
 The bucketed dimension is broadcast when its measured row count is within
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.sources.ip_ranges import bucket_ranges
+from logloom.sources.ip_ranges import LEVEL_BITS, bucket_ranges
 
 UNKNOWN_PROVINCE = "未知"  # the label for addresses in no range ("unknown")
 
@@ -37,7 +38,9 @@ class BucketedRanges:
         self.table = bucket_ranges(
             ranges.select("start_ip", "end_ip", *value_cols), shift
         ).withColumnRenamed("bucket", "_bucket")
-        self.rows = self.table.count()
+        sizes = {row["level"]: row["count"] for row in self.table.groupBy("level").count().collect()}
+        self.levels = sorted(sizes) or [0]
+        self.rows = sum(sizes.values())
         self.broadcast = self.rows <= broadcast_rows
 
     def lookup(self, df: DataFrame, ip_col: str, default: str | None = UNKNOWN_PROVINCE,
@@ -47,17 +50,27 @@ class BucketedRanges:
         Rows whose address is in no range get ``default`` (or null).  When
         ``matched_col`` is given it holds whether a range was found.
         """
-        dim = F.broadcast(self.table) if self.broadcast else self.table
-        dim = dim.withColumnRenamed("start_ip", "_start").withColumnRenamed("end_ip", "_end")
-        fact = df.withColumn("_bucket", F.shiftright(F.col(ip_col), self.shift))
-        cond: Column = ((fact["_bucket"] == dim["_bucket"])
-                        & (F.col(ip_col) >= dim["_start"]) & (F.col(ip_col) <= dim["_end"]))
-        joined = fact.join(dim, cond, "left")
+        joined, starts = df, []
+        values: dict[str, list[Column]] = {c: [] for c in self.value_cols}
+        for level in self.levels:
+            dim = self.table.where(F.col("level") == level).select(
+                F.col("_bucket").alias(f"_bucket{level}"), F.col("start_ip").alias(f"_start{level}"),
+                F.col("end_ip").alias(f"_end{level}"),
+                *[F.col(c).alias(f"_{c}{level}") for c in self.value_cols])
+            address = F.shiftright(F.col(ip_col), self.shift + LEVEL_BITS * level)
+            cond: Column = ((address == F.col(f"_bucket{level}"))
+                            & F.col(ip_col).between(F.col(f"_start{level}"), F.col(f"_end{level}")))
+            joined = joined.join(F.broadcast(dim) if self.broadcast else dim, cond, "left")
+            starts.append(F.col(f"_start{level}"))
+            for c in self.value_cols:
+                values[c].append(F.col(f"_{c}{level}"))
+        found = F.coalesce(*starts).isNotNull()
         out = joined
         if matched_col:
-            out = out.withColumn(matched_col, F.col("_start").isNotNull())
+            out = out.withColumn(matched_col, found)
         for c in self.value_cols:
-            if default is not None:
-                out = out.withColumn(c, F.when(F.col("_start").isNotNull(), F.col(c))
-                                     .otherwise(F.lit(default)))
-        return out.drop(fact["_bucket"]).drop(dim["_bucket"]).drop("_start", "_end")
+            value = F.coalesce(*values[c])
+            out = out.withColumn(c, value if default is None else
+                                 F.when(found, value).otherwise(F.lit(default)))
+        return out.drop(*[f"_{name}{level}" for level in self.levels
+                          for name in ("bucket", "start", "end", *self.value_cols)])

@@ -8,13 +8,20 @@ lines count once.  Ranges must not overlap and must not be inverted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions.numbers import SIGNED_DIGITS_TEXT, bounded_integer
 from logloom.functions.text import piece
 from logloom.sources.lines import read_lines
 
+#: Address numbers below 2**ADDRESS_BITS have levels of their own up to the whole space.
+ADDRESS_BITS = 32
+#: Blocks of one level hold 2**LEVEL_BITS blocks of the level below.
+LEVEL_BITS = 4
+#: Ranges that touch up to this many of the smallest blocks are not cut into larger ones.
+NARROW = 120
+
 
 class RangeTableError(ValueError):
     """The range table has an inverted range or two ranges sharing an address."""
@@ -37,35 +44,66 @@ def parse_ip_ranges(lines: DataFrame) -> DataFrame:
 
 
 def bucket_ranges(ranges: DataFrame, shift: int = 16) -> DataFrame:
-    """Copy each range into every ``2**shift``-address bucket it touches.
-
-    A lookup then joins on the bucket of the address, an equality, with the
-    bounds test as a residual condition.  For disjoint IPv4 ranges the result
-    has at most one row per range plus one per bucket.
+    """Copy each range into the blocks of addresses that it touches.
+
+    Blocks of level 0 hold ``2**shift`` addresses, those of each further level
+    ``2**LEVEL_BITS`` times as many.  A range that touches more than ``NARROW``
+    blocks of level 0 is cut into the largest blocks inside it, with smaller ones
+    at both ends.  Any IPv4 range thus has under 130 rows, and a lookup joins on
+    the block of the address at each ``level``, an equality, with the bounds test
+    as a residual condition.
     """
-    return ranges.withColumn("bucket", F.explode(F.sequence(
-        F.shiftright("start_ip", shift), F.shiftright("end_ip", shift))))
+    def sequence(first: Column, last: Column) -> Column:
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+
+    def at_level(level: int, buckets: Column) -> Column:
+        return F.transform(buckets, lambda bucket: F.struct(F.lit(level).alias("level"),
+                                                            bucket.alias("bucket")))
+
+    def inside(level: int) -> tuple[Column, Column]:
+        """First and last block of ``level`` that lie in the range as a whole."""
+        bits = shift + LEVEL_BITS * level
+        return (F.shiftright(F.col("start_ip") + (2**bits - 1), bits),
+                F.shiftright(F.col("end_ip") + 1, bits) - 1)
+
+    first, last = F.shiftright("start_ip", shift), F.shiftright("end_ip", shift)
+    narrow = last - first < NARROW
+    blocks = []
+    for level in range(1 + max(0, -(-(ADDRESS_BITS - shift) // LEVEL_BITS))):
+        larger, largest = inside(level + 1)
+        outside = F.concat(sequence(first, larger * 2**LEVEL_BITS - 1),
+                           sequence((largest + 1) * 2**LEVEL_BITS, last))
+        cut = F.when((larger <= largest) & ~narrow, outside)
+        whole = sequence(first, last) if level == 0 else F.when(~narrow, sequence(first, last))
+        blocks.append(at_level(level, F.coalesce(cut, whole, F.array().cast("array<bigint>"))))
+        first, last = larger, largest
+    return ranges.select("*", F.inline(F.concat(*blocks)))
 
 
 def range_violations(ranges: DataFrame, shift: int = 16) -> DataFrame:
     """Inverted ranges and pairs of ranges that share an address.
 
-    Two ranges that overlap share a bucket, and within a bucket sorted by
-    start some consecutive pair overlaps, so comparing each range with its
-    predecessor per bucket finds every overlap without a self-join.
+    Of two ranges that overlap, one starts inside the other.  Looking up every
+    start in the other ranges' blocks finds all such pairs by equality joins.
     """
+    columns = ["start_ip", "end_ip", "province"]
     inverted = ranges.where(F.col("start_ip") > F.col("end_ip")).select(
-        F.lit("inverted").alias("problem"), "start_ip", "end_ip", "province",
+        F.lit("inverted").alias("problem"), *columns,
         F.lit(None).cast("bigint").alias("other_start"),
         F.lit(None).cast("bigint").alias("other_end"))
-    ordered = Window.partitionBy("bucket").orderBy("start_ip", "end_ip", "province")
-    bucketed = bucket_ranges(ranges.where(F.col("start_ip") <= F.col("end_ip")), shift)
-    overlaps = (bucketed
-                .withColumn("other_start", F.lag("start_ip").over(ordered))
-                .withColumn("other_end", F.lag("end_ip").over(ordered))
-                .where(F.col("other_end") >= F.col("start_ip"))
-                .select(F.lit("overlap").alias("problem"), "start_ip", "end_ip",
-                        "province", "other_start", "other_end"))
+    proper = ranges.where(F.col("start_ip") <= F.col("end_ip")).select(*columns)
+    others = bucket_ranges(proper, shift).select(
+        F.struct(*columns).alias("other"), "level", "bucket")
+    starts = proper.select(F.struct(*columns).alias("own"), F.inline(F.array(*[
+        F.struct(F.lit(level).alias("level"),
+                 F.shiftright("start_ip", shift + LEVEL_BITS * level).alias("bucket"))
+        for level in range(1 + max(0, -(-(ADDRESS_BITS - shift) // LEVEL_BITS)))])))
+    overlaps = (starts.join(others, ["level", "bucket"])
+                .where("own.start_ip BETWEEN other.start_ip AND other.end_ip AND own <> other")
+                .where("own.start_ip > other.start_ip OR own > other")
+                .select(F.lit("overlap").alias("problem"), "own.*",
+                        F.col("other.start_ip").alias("other_start"),
+                        F.col("other.end_ip").alias("other_end")))
     return inverted.unionByName(overlaps)
 
 
