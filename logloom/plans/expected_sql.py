@@ -108,6 +108,18 @@ WHERE regexp_full_match(p[1], '[0-9]{{20}}')
   AND try_strptime(substr(p[1], 1, 14), '%Y%m%d%H%M%S') IS NOT NULL
 GROUP BY ALL"""
 
+_TIMED = f"""(SELECT ip, coalesce(p[5], '') AS user_agent, coalesce(p[3], '') AS host, province,
+  strptime(substr(p[1], 1, 14), '%Y%m%d%H%M%S') + to_microseconds(CAST(substr(p[1], 15, 6) AS BIGINT)) AS hit_time
+FROM {_LOCATED}
+WHERE regexp_full_match(p[1], '[0-9]{{20}}')
+  AND try_strptime(substr(p[1], 1, 14), '%Y%m%d%H%M%S') IS NOT NULL)"""
+ACCESS_SESSIONS = f"""SELECT ip, user_agent, min(hit_time) AS start_time, max(hit_time) AS end_time, count(*) AS hits,
+  count(DISTINCT host) AS hosts, province
+FROM (SELECT *, sum(CASE WHEN pause > INTERVAL 30 MINUTE THEN 1 ELSE 0 END) OVER
+        (PARTITION BY ip, user_agent ORDER BY hit_time) AS number
+      FROM (SELECT *, hit_time - lag(hit_time) OVER (PARTITION BY ip, user_agent ORDER BY hit_time) AS pause FROM {_TIMED}))
+GROUP BY ip, user_agent, province, number"""
+
 
 # --- orders -------------------------------------------------------------------
 
@@ -295,3 +307,20 @@ LABEL_AGREEMENT = f"""SELECT l.gender, count(*) AS subscribers, avg(s.male) AS m
   avg(CASE WHEN l.gender = 'M' THEN (s.male > s.female)::INTEGER
            ELSE (s.female > s.male)::INTEGER END) AS agreement
 FROM {_LABELS} l JOIN {_STORED} s USING (mdn) WHERE l.gender IS NOT NULL GROUP BY l.gender"""
+
+_ACTIVE_DAYS = f"""(SELECT DISTINCT p[1] AS mdn, CAST(substr(p[4], 1, 10) AS DATE) AS day
+  FROM (SELECT {_split('value', '|')} AS p FROM usage_log)
+  WHERE len(p) >= 16 AND p[1] <> '' AND try_strptime(p[4], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+    AND regexp_full_match(p[4], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'))"""
+SUBSCRIBER_RETENTION = f"""SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later,
+  count(*) AS subscribers,
+  count(*) / first_value(count(*)) OVER (PARTITION BY cohort_day ORDER BY day - cohort_day) AS share
+FROM (SELECT *, min(day) OVER (PARTITION BY mdn) AS cohort_day FROM {_ACTIVE_DAYS}) GROUP BY cohort_day, day"""
+
+_BOUGHT = f"""(SELECT DISTINCT "user", product FROM {_PURCHASES} WHERE "user" <> '' AND product <> '')"""
+PRODUCTS_BOUGHT_TOGETHER = f"""SELECT product,
+  CAST(row_number() OVER (PARTITION BY product ORDER BY buyers DESC, companion) AS INTEGER) AS rank,
+  companion, buyers, buyers / (SELECT count(*) FROM {_BOUGHT} b WHERE b.product = pairs.product) AS share
+FROM (SELECT a.product, b.product AS companion, count(*) AS buyers
+      FROM {_BOUGHT} a JOIN {_BOUGHT} b ON a."user" = b."user" AND a.product <> b.product GROUP BY ALL) pairs
+QUALIFY rank <= 5"""

@@ -8,14 +8,16 @@ an age band is kept only in 1..5.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.operators.profile_fold import AGES
+from logloom.operators.profile_fold import AGES, DEFAULT_PRIOR, PROFILE_VALUES
 from logloom.plans.profiles import (
-    _stored, _usage, _weights, attach_weights, kept_usage, with_app_number,
+    _stored, _usage, _weights, attach_weights, kept_usage, refresh_profiles, with_app_number,
 )
-from logloom.session import checkpoint_root, table_path
+from logloom.session import checkpoint_root, job_folder, table_path
 
 
 def clean_gender(col: str = "gender") -> F.Column:
@@ -28,7 +30,7 @@ def current_labels(labels: DataFrame) -> DataFrame:
     """One current, cleaned label per subscriber.
 
     The latest ``updated_at`` wins; ties go to the smaller cleaned gender,
-    then the smaller age band, nulls last.  A subscriber has only a handful
+    then the smaller age band, nulls last, then the smaller source.  A subscriber has only a handful
     of label rows, so the window groups stay small.
     """
     cleaned = labels.select(
@@ -36,7 +38,7 @@ def current_labels(labels: DataFrame) -> DataFrame:
         F.when(F.col("age_band").between(1, 5), F.col("age_band")).cast("int").alias("age_band"),
         "source", "updated_at")
     w = Window.partitionBy("mdn").orderBy(F.desc("updated_at"), F.asc_nulls_last("gender"),
-                                          F.asc_nulls_last("age_band"))
+                                          F.asc_nulls_last("age_band"), "source")
     return (cleaned.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .drop("_rn"))
 
@@ -66,6 +68,38 @@ def weights_from_labels(usage: DataFrame, labels: DataFrame) -> DataFrame:
     return sums.select("app_id", *cols, "labelled_users")
 
 
+def with_known_labels(before: DataFrame, after: DataFrame, labels: DataFrame) -> DataFrame:
+    """Refreshed profiles of labelled subscribers beside the profiles they started from.
+
+    ``max_change`` is the largest change of a value; ``gender_before`` and the like
+    are the probabilities given to the known gender and age band, null where the
+    label lacks them or a profile has a value outside 0 to 1.
+    """
+    def profile(prefix: str, defaults: bool) -> list[Column]:
+        return [F.coalesce(F.col(f"{prefix}.{c}"), F.lit(DEFAULT_PRIOR[c]) if defaults else F.lit(None))
+                for c in PROFILE_VALUES]
+
+    joined = (labels.select("mdn", "gender", "age_band", "source")
+              .join(after.select("mdn", F.struct(*PROFILE_VALUES).alias("a")), "mdn")
+              .join(before.select("mdn", F.struct(*PROFILE_VALUES).alias("b")), "mdn", "left"))
+    old, new = profile("b", True), profile("a", False)
+    sound = reduce(Column.__and__, [value.between(0, 1) for value in old + new])
+    known = []
+    for name, values in (("before", old), ("after", new)):
+        gender = F.when(F.col("gender") == "M", values[0]).when(F.col("gender") == "F", values[1])
+        known += [F.when(sound, gender).alias(f"gender_{name}"),
+                  F.when(sound, F.get(F.array(*values[2:]), F.col("age_band") - 1)).alias(f"age_{name}")]
+    change = F.greatest(*[F.abs(b - a) for a, b in zip(old, new)])
+    return joined.select("source", "mdn", F.when(sound, change).alias("max_change"), *known)
+
+
+def drift_by_source(known: DataFrame) -> DataFrame:
+    """Average change, and agreement with the labels before and after, per label source."""
+    return known.groupBy("source").agg(
+        F.count("*").alias("subscribers"), F.avg("max_change").alias("mean_change"),
+        *[F.avg(c).alias(c) for c in ("gender_before", "gender_after", "age_before", "age_after")])
+
+
 def label_agreement(profiles: DataFrame, labels: DataFrame) -> DataFrame:
     """Per gender label: matched subscribers, mean stored male and agreement share."""
     gendered = labels.where(F.col("gender").isNotNull()).select("mdn", "gender")
@@ -236,3 +270,14 @@ def demographic_classifier_job(spark: SparkSession, tables_dir: str) -> DataFram
     """Scores for unlabelled subscribers from models trained on labelled ones."""
     return demographic_predictions(kept_usage(_usage(spark, tables_dir)),
                                    _weights(spark, tables_dir), _labels(spark, tables_dir))
+
+
+def refresh_by_source_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Refresh profiles, write those of labelled subscribers per label source, and compare the sources."""
+    output = output or job_folder(spark, "profile_refresh_by_source")
+    stored = _stored(spark, tables_dir)
+    after = refresh_profiles(kept_usage(_usage(spark, tables_dir)), _weights(spark, tables_dir), stored)
+    current = current_labels(spark.read.parquet(table_path(tables_dir, "subscriber_labels")))
+    known = with_known_labels(stored, after, current)
+    known.write.mode("errorifexists").partitionBy("source").parquet(output)
+    return drift_by_source(spark.read.schema(known.schema).parquet(output))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,11 +43,14 @@ def build_session(master: str | None = None, app_name: str = "logloom",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-owned tables.
 
-    It is the cluster's ``spark.checkpoint.dir``, or, in a session without one,
-    a folder of the warehouse, which all executors share as well.
+    It is the cluster's ``spark.checkpoint.dir``.  A local session without one uses
+    a folder of its warehouse; on a cluster, where that may be a disk of the
+    driver's alone, a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/logloom_jobs"
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -1,5 +1,7 @@
 from decimal import ROUND_HALF_UP, Decimal
+from types import SimpleNamespace
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from logloom.functions.ip import ip_number, is_strict_ipv4
 from logloom.functions.numbers import finite_decimal, finite_float, round_half_away_3
 from logloom.functions.text import split_fields
+from logloom.session import checkpoint_root
 
 
 def java_split(text, delim):
@@ -98,3 +101,17 @@ def test_rounding_property(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r["r"] for r in df.select(round_half_away_3("x").alias("r")).collect()]
     assert got == [exact_round(v) for v in values]
+
+
+@pytest.mark.parametrize("master, allowed", [("local[4]", True), ("local", True), ("local[*]", True),
+                                             ("local-cluster[2,1,1024]", False), ("yarn", False)])
+def test_cluster_needs_a_shared_folder(master, allowed):
+    settings = {"spark.sql.warehouse.dir": "file:/w"}
+    conf = SimpleNamespace(get=lambda key, default=None: settings.get(key, default), set=settings.__setitem__)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: "there")
+    session = SimpleNamespace(conf=conf, sparkContext=context)
+    if allowed:
+        assert checkpoint_root(session) == "file:/w/logloom_jobs"
+    else:
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            checkpoint_root(session)
