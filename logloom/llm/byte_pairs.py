@@ -38,6 +38,8 @@ class BytePairVocabulary:
         self.known_adjacent: dict[int, bool] = {}
         #: Tokens that merging their own bytes gives.
         self.reachable = {rank for token, rank in ranks.items() if self.merge(token) == [token]}
+        #: The last piece encoded; pieces in sorted order share many prefixes with it.
+        self.recent = PrefixEncoding(self)
 
     def merge(self, data: bytes) -> list[bytes]:
         """``data`` after merging, again and again, the neighbours of lowest rank.
@@ -71,7 +73,10 @@ class BytePairVocabulary:
     def encode_piece(self, piece: bytes) -> list[int]:
         """Token ids of one piece of the split text."""
         whole = self.ranks.get(piece)
-        return [whole] if whole is not None else PrefixEncoding(self, piece).ids()
+        if whole is not None:
+            return [whole]
+        self.recent.become(piece)
+        return self.recent.ids()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -90,8 +95,37 @@ class PrefixEncoding:
         """Add bytes at the end; entries of earlier prefixes stay as they are."""
         start = len(self.data)
         self.data += more
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self._extend(start)
+
+    def become(self, data: bytes) -> None:
+        """Hold other bytes; entries of the prefix that both have in common stay."""
+        shared, most = 0, min(len(data), len(self.data))
+        while shared < most and data[shared] == self.data[shared]:
+            shared += 1
+        self.data = data
+        del self.last[shared + 1:]
+        self._extend(shared)
+
+    def _extend(self, start: int, stop: int | None = None) -> None:
+        """Fill the entries of the prefixes longer than ``start`` bytes, up to ``stop``."""
+        data, last, words = self.data, self.last, self.vocabulary
+        rank_of, adjacent, longest = words.ranks.get, words.known_adjacent.get, words.longest
+        for end in range(start + 1, (len(data) if stop is None else stop) + 1):
+            for begin in range(end - longest if end > longest else 0, end):
+                token = rank_of(data[begin:end])
+                if token is None:
+                    continue
+                if not begin:
+                    valid = token in words.reachable
+                else:
+                    valid = adjacent(last[begin] << 32 | token)
+                    if valid is None:
+                        valid = words.adjacent(last[begin], token)
+                if valid:
+                    last.append(token)
+                    break
+            else:
+                raise ValueError("the vocabulary lacks a single byte")
 
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of ``data[start:stop]``.
@@ -105,8 +139,8 @@ class PrefixEncoding:
         self.last = old[:start + 1]
         agreed = 0
         for end in range(start + 1, len(self.data) + 1):
-            token = self._last_token(end)
-            self.last.append(token)
+            self._extend(end - 1, end)
+            token = self.last[end]
             unedited = end > start + len(new)
             agreed = agreed + 1 if unedited and old[end - shift] == token else 0
             if agreed >= self.vocabulary.longest:
@@ -122,20 +156,3 @@ class PrefixEncoding:
             found.append(token)
             end -= len(self.vocabulary.tokens[token])
         return found[::-1]
-
-    def _last_token(self, end: int) -> int:
-        data, last, words = self.data, self.last, self.vocabulary
-        rank_of, adjacent = words.ranks.get, words.known_adjacent
-        for start in range(end - words.longest if end > words.longest else 0, end):
-            token = rank_of(data[start:end])
-            if token is None:
-                continue
-            if start == 0:
-                valid = token in words.reachable
-            else:
-                valid = adjacent.get(last[start] << 32 | token)
-                if valid is None:
-                    valid = words.adjacent(last[start], token)
-            if valid:
-                return token
-        raise ValueError("the vocabulary lacks a single byte")

@@ -23,49 +23,65 @@ from logloom.llm.tables import read_table, tokenizer_file
 
 #: Words and pieces that a worker remembers; beyond it, its memory starts anew.
 REMEMBERED = 600_000
+#: Texts whose unknown words are sorted together.
+TEXTS_AT_A_TIME = 2_000
 
 _WORD_START = re.compile(r" (?=\S)")
 
 
+def packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 class WordCache(dict):
-    """Packed little-endian 32-bit ids by word, filled by ``encode`` on a miss."""
+    """Packed little-endian 32-bit ids by word, filled by ``pack`` on a miss."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, pack: Callable[[str], bytes]):
         super().__init__()
-        self.encode = encode
+        self.pack = pack
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        packed = self[word] = self.pack(" " + word)
-        return packed
-
-    def pack(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
+        ids = self[word] = self.pack(" " + word)
+        return ids
 
     def text_ids(self, text: str) -> bytes:
         """Packed ids of a whole text."""
-        first, *words = _WORD_START.split(text)
-        return self.pack(first) + b"".join(map(self.__getitem__, words))
+        return self._join(_WORD_START.split(text))
+
+    def _join(self, words: list[str]) -> bytes:
+        first, *others = words
+        return self.pack(first) + b"".join(map(self.__getitem__, others))
+
+    def texts_ids(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of some texts, their unknown words encoded in sorted order.
+
+        Neighbours then share their first bytes, whose encoding need not be repeated.
+        """
+        cut = list(map(_WORD_START.split, texts))
+        for word in sorted(set().union(*cut).difference(self)):
+            self[word]
+        return list(map(self._join, cut))
 
 
 @lru_cache(maxsize=1)
 def prefix_encoder(rank_lines: bytes) -> tuple[BytePairVocabulary, WordCache]:
     """This worker's vocabulary and cache, encoding by byte prefixes."""
     vocabulary = BytePairVocabulary(parse_ranks(rank_lines))
-    pieces: dict[str, list[int]] = {}
+    pieces: dict[str, bytes] = {}
     cut = regex.compile(SPLIT_PATTERN).findall
 
-    def encode(text: str) -> list[int]:
+    def encode(text: str) -> bytes:
         ids = []
         for piece in cut(text):
             known = pieces.get(piece)
             if known is None:
                 if len(pieces) >= REMEMBERED:
                     pieces.clear()
-                known = pieces[piece] = vocabulary.encode_piece(piece.encode())
-            ids += known
-        return ids
+                known = pieces[piece] = packed(vocabulary.encode_piece(piece.encode()))
+            ids.append(known)
+        return b"".join(ids)
 
     return vocabulary, WordCache(encode)
 
@@ -73,9 +89,10 @@ def prefix_encoder(rank_lines: bytes) -> tuple[BytePairVocabulary, WordCache]:
 @lru_cache(maxsize=1)
 def library_encoder(rank_lines: bytes) -> WordCache:
     """This worker's cache, encoding by the tiktoken library."""
-    return WordCache(tiktoken.Encoding(
+    encode = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_lines),
-        special_tokens={}).encode_ordinary)
+        special_tokens={}).encode_ordinary
+    return WordCache(lambda text: packed(encode(text)))
 
 
 def encode_and_decode(spark: SparkSession, rank_lines: bytes) -> Callable[[Column], Column]:
@@ -90,11 +107,13 @@ def encode_and_decode(spark: SparkSession, rank_lines: bytes) -> Callable[[Colum
     @F.arrow_udf("ids array<int>, decoded binary")
     def round_trip(texts: pa.Array) -> pa.Array:
         vocabulary, cache = prefix_encoder(ranks.value)
-        packed = [cache.text_ids(text or "") for text in texts.to_pylist()]
-        decoded = [vocabulary.decode(np.frombuffer(ids, "<u4").tolist()) for ids in packed]
-        ends = np.cumsum([0] + [len(ids) // 4 for ids in packed])
+        encoded, texts = [], [text or "" for text in texts.to_pylist()]
+        for start in range(0, len(texts), TEXTS_AT_A_TIME):
+            encoded += cache.texts_ids(texts[start:start + TEXTS_AT_A_TIME])
+        decoded = [vocabulary.decode(np.frombuffer(ids, "<u4").tolist()) for ids in encoded]
+        ends = np.cumsum([0] + [len(ids) // 4 for ids in encoded])
         ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                       pa.array(np.frombuffer(b"".join(packed), "<i4")))
+                                       pa.array(np.frombuffer(b"".join(encoded), "<i4")))
         return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.binary())],
                                           ["ids", "decoded"])
 
