@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm.tables import read_table
@@ -206,19 +206,21 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     """
     key = ["doc_id", "text_hash"]
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    runs = texts.select(*key, F.inline(_runs(length)("text"))).repartition("anchor")
-    one_run = Window.partitionBy("anchor", "content")
-    one_anchor = Window.partitionBy("anchor")
-    ranked = (runs.withColumn("nth", F.rank().over(one_run.orderBy(*key, "start")))
-              .withColumn("copies", F.count("*").over(one_run))
-              .withColumn("variants", F.count_if(F.col("nth") == 1).over(one_anchor))
-              .withColumn("mixed", F.min("content").over(one_anchor)
-                          != F.max("content").over(one_anchor))
-              .where("copies > 1 OR mixed").checkpoint())
-    settled = ranked.where("nth > 1" if keep_first else "copies > 1")
+    runs = texts.select(*key, F.inline(_runs(length)("text"))).checkpoint()
+    place = F.struct(*key, "start")
+    # Counts are summed before the shuffle and joined back, so that a passage in a third of
+    # all texts is spread over tasks.
+    contents = runs.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    anchors = (contents.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("copies").alias("runs"))
+               .where("runs > 1").drop("runs"))
+    shared = contents.join(anchors, "anchor")
+    ranked = (runs.join(shared, ["anchor", "content"])
+              .withColumn("later", ~place.eqNullSafe(F.col("first")))
+              .withColumn("mixed", F.col("variants") > 1).drop("first").checkpoint())
+    settled = ranked.where("later" if keep_first else "copies > 1")
 
     # One run of each content stands for its copies.
-    lists = (ranked.where("mixed AND nth = 1").groupBy(key)
+    lists = (ranked.where("mixed AND NOT later").groupBy(key)
              .agg(F.collect_list(F.struct("anchor", "start", "starts", "variants")).alias("runs")))
     edges = (texts.where("text IS NOT NULL").join(lists, texts_match(texts, lists))
              .select(texts["doc_id"], texts["text_hash"], "runs",
@@ -233,7 +235,6 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
                .select(*key, "anchor", "start", F.posexplode(_run_strings(length)("bytes")))
                .select(*key, "anchor", (F.col("start") + F.col("pos")).alias("start"),
                        F.col("col").alias("string")))
-    place = F.struct(*key, "start")
     copied = strings.groupBy("anchor", "string").agg(F.min(place).alias("first"),
                                                      F.count("*").alias("copies")).where("copies > 1")
     many = strings.join(copied, ["anchor", "string"])
