@@ -206,15 +206,15 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     """
     key = ["doc_id", "text_hash"]
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
-    runs = texts.select(*key, F.inline(_runs(length)("text"))).checkpoint()
+    runs = texts.select(*key, F.inline(_runs(length)("text")))
     place = F.struct(*key, "start")
-    # Counts are summed before the shuffle and joined back, so that a passage in a third of
-    # all texts is spread over tasks.
-    contents = runs.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    anchors = (contents.groupBy("anchor").agg(F.count("*").alias("variants"), F.sum("copies").alias("runs"))
-               .where("runs > 1").drop("runs"))
-    shared = contents.join(anchors, "anchor")
-    ranked = (runs.join(shared, ["anchor", "content"])
+    # Most anchors occur once and are left out first.  What remains is counted before each
+    # shuffle and joined back, so a passage in a third of all texts is spread over tasks.
+    anchors = runs.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1").select("anchor")
+    common = runs.join(anchors, "anchor").checkpoint()
+    contents = common.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    variants = contents.groupBy("anchor").agg(F.count("*").alias("variants"))
+    ranked = (common.join(contents.join(variants, "anchor"), ["anchor", "content"])
               .withColumn("later", ~place.eqNullSafe(F.col("first")))
               .withColumn("mixed", F.col("variants") > 1).drop("first").checkpoint())
     settled = ranked.where("later" if keep_first else "copies > 1")
