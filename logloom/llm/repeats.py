@@ -210,7 +210,9 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
     place = F.struct(*key, "start")
     # Most anchors occur once and are left out first.  What remains is counted before each
     # shuffle and joined back, so a passage in a third of all texts is spread over tasks.
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1").select("anchor")
+    # Written anchors leave the join a shuffle of its own, whose large partitions Spark can split.
+    anchors = (runs.groupBy("anchor").agg(F.count("*").alias("runs")).where("runs > 1")
+               .select("anchor").checkpoint())
     common = runs.join(anchors, "anchor").checkpoint()
     contents = common.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     variants = contents.groupBy("anchor").agg(F.count("*").alias("variants"))
