@@ -47,3 +47,10 @@ def parse_utc_compact(text: Column | str) -> Column:
     return F.when(t.rlike(r"\A[0-9]{12}[0-5][0-9]\z"), F.try_make_timestamp(
         part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
         part(13, 2).cast("decimal(16,6)"), F.lit("UTC")))
+
+
+def parse_utc(text: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd HH:mm:ss`` as a UTC time; null unless it is a valid time."""
+    t = _c(text)
+    return F.when(t.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"),
+                  parse_utc_compact(F.translate(t, "- :", "")))

@@ -324,3 +324,54 @@ PRODUCTS_BOUGHT_TOGETHER = f"""SELECT product,
 FROM (SELECT a.product, b.product AS companion, count(*) AS buyers
       FROM {_BOUGHT} a JOIN {_BOUGHT} b ON a."user" = b."user" AND a.product <> b.product GROUP BY ALL) pairs
 QUALIFY rank <= 5"""
+
+
+# --- buyers, prices and audience ----------------------------------------------
+
+_BUYERS = f"""(SELECT "user", max({_utc('ts')}) AS last_order, count(*) AS orders, round(sum(total), 2) AS revenue
+  FROM {_CLEAN} GROUP BY "user")"""
+BUYER_SEGMENTS = f"""SELECT *, {', '.join(
+    f"1 + 5 * (rank() OVER (ORDER BY {value}) - 1) // count(*) OVER () AS {name}"
+    for name, value in (("recency", "last_order"), ("frequency", "orders"), ("monetary", "revenue")))}
+FROM {_BUYERS}"""
+
+_PLACES = f"""(SELECT DISTINCT CAST(p[3] AS BIGINT) AS start_ip, CAST(p[4] AS BIGINT) AS end_ip, p[7] AS province,
+  {_finite('p[14]')} AS lon, {_finite('p[15]')} AS lat
+  FROM (SELECT {_split('value', '|')} AS p FROM ip_ranges)
+  WHERE len(p) >= 7 AND regexp_full_match(p[3], '-?[0-9]+') AND regexp_full_match(p[4], '-?[0-9]+'))"""
+_PLACED_ORDERS = f"""(SELECT c.*, r.province, r.lon, r.lat FROM {_CLEAN} c
+  JOIN {_PLACES} r ON c.ip_num BETWEEN r.start_ip AND r.end_ip WHERE abs(r.lon) <= 180 AND abs(r.lat) <= 90)"""
+_STEPS = f"""(SELECT *, lag(ts) OVER w AS previous_ts, lag(province) OVER w AS from_province,
+    lag(lon) OVER w AS from_lon, lag(lat) OVER w AS from_lat
+  FROM {_PLACED_ORDERS} WINDOW w AS (PARTITION BY "user" ORDER BY ts, topic, "partition", "offset"))"""
+IMPOSSIBLE_TRAVEL = f"""SELECT topic, "partition", "offset", "user", {_utc('previous_ts')} AS previous_ts,
+  {_utc('ts')} AS ts, from_province, province AS to_province, km
+FROM (SELECT *, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - from_lat) / 2), 2)
+        + cos(radians(lat)) * cos(radians(from_lat)) * pow(sin(radians(lon - from_lon) / 2), 2)))) AS km
+      FROM {_STEPS} WHERE previous_ts IS NOT NULL)
+WHERE km > 1000 * (epoch_us(ts) - epoch_us(previous_ts)) / 3600000000"""
+
+PRODUCT_PRICE_HISTORY = f"""SELECT category, product,
+  CAST(row_number() OVER (PARTITION BY category, product ORDER BY number) AS INTEGER) AS period, min(price) AS price,
+  min({_utc('ts')}) AS valid_from, lead(min({_utc('ts')})) OVER (PARTITION BY category, product ORDER BY number) AS valid_to,
+  count(*) AS orders
+FROM (SELECT *, sum(changed) OVER (PARTITION BY category, product ORDER BY ts, topic, "partition", "offset") AS number
+      FROM (SELECT *, CAST(price IS DISTINCT FROM lag(price) OVER
+              (PARTITION BY category, product ORDER BY ts, topic, "partition", "offset") AS INTEGER) AS changed
+            FROM {_CLEAN}))
+GROUP BY category, product, number"""
+
+_APP_USES = f"""(SELECT DISTINCT try_cast(p[16] AS BIGINT) AS app_id, p[1] AS mdn,
+    try_strptime(p[4], '%Y-%m-%d %H:%M:%S') AS start_time, try_strptime(p[5], '%Y-%m-%d %H:%M:%S') AS end_time
+  FROM (SELECT {_split('value', '|')} AS p FROM usage_log)
+  WHERE len(p) >= 16 AND p[1] <> '' AND regexp_full_match(p[16], '[0-9]+') AND try_cast(p[16] AS BIGINT) IS NOT NULL
+    AND length(p[4]) = 19 AND length(p[5]) = 19
+    AND try_strptime(p[5], '%Y-%m-%d %H:%M:%S') > try_strptime(p[4], '%Y-%m-%d %H:%M:%S'))"""
+PEAK_USERS_BY_APP = f"""WITH uses AS {_APP_USES},
+moments AS (SELECT app_id, start_time AS moment FROM uses UNION SELECT app_id, end_time FROM uses),
+users AS (SELECT m.app_id, m.moment, count(DISTINCT u.mdn) AS users FROM moments m
+  LEFT JOIN uses u ON u.app_id = m.app_id AND u.start_time <= m.moment AND u.end_time > m.moment GROUP BY ALL),
+peaks AS (SELECT app_id, users AS peak_users, moment AS peak_start FROM users
+  QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY users DESC, moment) = 1)
+SELECT app_id, peak_users, peak_start, (SELECT min(moment) FROM users
+  WHERE users.app_id = peaks.app_id AND moment > peak_start AND users < peak_users) AS peak_end FROM peaks"""

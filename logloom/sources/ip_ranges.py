@@ -27,8 +27,11 @@ class RangeTableError(ValueError):
     """The range table has an inverted range or two ranges sharing an address."""
 
 
-def parse_ip_ranges(lines: DataFrame) -> DataFrame:
-    """(start_ip, end_ip, province) per distinct well-formed range line."""
+def parse_ip_ranges(lines: DataFrame, places: bool = False) -> DataFrame:
+    """(start_ip, end_ip, province) per distinct well-formed range line.
+
+    With ``places``, ``longitude`` and ``latitude`` follow as written, empty where absent.
+    """
     fields = F.col("_f")
     # Fields may be empty up to the line's end, so all of them are kept.
     split = lines.select(F.inline(F.array(F.struct(F.split("value", r"\|").alias("_f")))))
@@ -36,6 +39,8 @@ def parse_ip_ranges(lines: DataFrame) -> DataFrame:
         bounded_integer(piece(fields, 2), SIGNED_DIGITS_TEXT).alias("start_ip"),
         bounded_integer(piece(fields, 3), SIGNED_DIGITS_TEXT).alias("end_ip"),
         piece(fields, 6).alias("province"),
+        *[F.coalesce(piece(fields, i), F.lit("")).alias(name)
+          for i, name in ((13, "longitude"), (14, "latitude")) if places],
         F.size(fields).alias("_n"),
     )
     return (parsed.where(F.col("start_ip").isNotNull() & F.col("end_ip").isNotNull()
@@ -86,7 +91,7 @@ def range_violations(ranges: DataFrame, shift: int = 16) -> DataFrame:
     Of two ranges that overlap, one starts inside the other.  Looking up every
     start in the other ranges' blocks finds all such pairs by equality joins.
     """
-    columns = ["start_ip", "end_ip", "province"]
+    columns = ranges.columns
     inverted = ranges.where(F.col("start_ip") > F.col("end_ip")).select(
         F.lit("inverted").alias("problem"), *columns,
         F.lit(None).cast("bigint").alias("other_start"),
@@ -121,9 +126,9 @@ def check_ip_ranges(ranges: DataFrame, shift: int = 16) -> None:
 
 
 def load_ip_ranges(spark: SparkSession, path: str, check: bool = True,
-                   shift: int = 16) -> DataFrame:
+                   shift: int = 16, places: bool = False) -> DataFrame:
     """Read, parse and (by default) check the range table."""
-    ranges = parse_ip_ranges(read_lines(spark, path))
+    ranges = parse_ip_ranges(read_lines(spark, path), places)
     if check:
         check_ip_ranges(ranges, shift)
     return ranges
