@@ -35,8 +35,9 @@ from logloom.session import job_folder
 
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
-#: Every task knows the words and the bigrams that make up at least one part in
-#: so many of the training tokens: at most this many words and this many bigrams.
+#: While training, every task knows at most this many of the most frequent words.
+#: While scoring, it knows the words and the bigrams that make up at least one part
+#: in so many of the training tokens, again at most this many of each.
 FREQUENT = 1_000_000
 #: Training tokens for each part of the model that is looked up at once.
 PART_TOKENS = 500_000
@@ -95,8 +96,11 @@ def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
 
 
 def written(table: DataFrame, path: str) -> DataFrame:
-    """``table``, written to ``path`` and read from there."""
-    table.write.parquet(path)
+    """``table``, written to ``path`` and read from there.
+
+    Dictionaries with room for a file's vocabulary keep repeated word hashes short.
+    """
+    table.write.option("parquet.dictionary.page.size", 8 << 20).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -105,6 +109,7 @@ class BackoffModel:
     """Tables of the model, and the totals of its training tokens.
 
     ``words``: word, count, log_p, log_backoff.  ``bigrams``: previous, word, count, gain.
+    Only the counts of bigrams are stored; their gains follow from those of their words.
     """
 
     words: DataFrame
@@ -114,6 +119,29 @@ class BackoffModel:
     log_unknown: float
 
 
+def least_frequent_count(unigrams: DataFrame, most: int) -> int:
+    """A count, a power of two, that at most ``most`` words reach; 1 if there are no more words."""
+    digits = F.length(F.bin("count")).alias("digits")
+    words = 0
+    for row in unigrams.groupBy(digits).agg(F.count("*").alias("words")).orderBy(F.desc("digits")).collect():
+        words += row.words
+        if words > most:
+            return 2**row.digits
+    return 1
+
+
+def with_word_terms(pairs: DataFrame, terms: DataFrame, on: str, frequent: Column) -> DataFrame:
+    """``pairs`` joined with what is known of each word in column ``on``.
+
+    ``frequent`` picks the words that every task knows, ``FREQUENT`` at most.  Pairs
+    with one of them stay where they are, and only the others are shuffled.
+    """
+    known = terms.where(frequent).drop("uses").withColumn("known", F.lit(True))
+    found = pairs.join(F.broadcast(known), on, "left")
+    others = found.where("known IS NULL").select(pairs.columns).join(terms.where(~frequent).drop("uses"), on)
+    return found.where("known").drop("known").unionByName(others)
+
+
 def train(texts: DataFrame) -> BackoffModel:
     """Count all of ``texts`` (column ``tokens``) and write the model's tables."""
     folder = job_folder(texts.sparkSession, "language_model")
@@ -143,8 +171,10 @@ def _train(texts: DataFrame, folder: str) -> BackoffModel:
                             (discounted(F.col("count"), factors) / whole).alias("p"))
 
     factors = discounts(counts_of_counts(pair_counts))
-    seen = (pair_counts.join(words.select("word", F.col("p").alias("word_p")), "word")
-            .withColumn("kept", discounted(F.col("count"), factors)))
+    frequent = F.col("uses") >= least_frequent_count(unigrams, FREQUENT)
+    seen = with_word_terms(
+        pair_counts, words.select("word", F.col("count").alias("uses"), F.col("p").alias("word_p")),
+        "word", frequent).withColumn("kept", discounted(F.col("count"), factors))
     # Sums per context are made before the shuffle, as frequent words have many followers.
     followers = seen.groupBy(F.col("previous").alias("word")).agg(
         F.sum("kept").alias("kept"), F.sum("word_p").alias("word_p"))
@@ -154,12 +184,12 @@ def _train(texts: DataFrame, folder: str) -> BackoffModel:
         "word", "count", F.log10("p").alias("log_p"),
         F.coalesce(F.log10((1 - F.col("kept") / context_count) / (1 - F.col("word_p"))), F.lit(0.0))
         .alias("log_backoff")), f"{folder}/words")
-    context = words.select(F.col("word").alias("previous"),
+    own = words.select("word", F.col("count").alias("uses"), "log_p")
+    context = words.select(F.col("word").alias("previous"), F.col("count").alias("uses"),
                            (F.log10(context_count) + F.col("log_backoff")).alias("log_context"))
-    bigrams = written(
-        seen.join(context, "previous").select(
-            "previous", "word", "count",
-            (F.log10("kept") - F.log10("word_p") - F.col("log_context")).alias("gain")), f"{folder}/bigrams")
+    bigrams = with_word_terms(with_word_terms(pair_counts, own, "word", frequent), context, "previous", frequent)
+    bigrams = bigrams.select("previous", "word", "count", (
+        F.log10(discounted(F.col("count"), factors)) - F.col("log_p") - F.col("log_context")).alias("gain"))
     return BackoffModel(words, bigrams, tokens, totals.words, math.log10((whole - known) / whole))
 
 
@@ -257,7 +287,7 @@ def score_texts(texts: DataFrame, model: BackoffModel, parts: int | None = None)
 
     answered = "chunk string, rows array<long>, texts array<short>, sums array<double>"
     asked = texts.select("row", "tokens").mapInPandas(ask, f"{answered}, part long, keys array<long>")
-    held = terms.select(F.pmod("key", F.lit(parts)).cast("long").alias("part"), "key", *SUMS[1:])
+    held = terms.where(F.col("count") * FREQUENT < model.tokens).select(F.pmod("key", F.lit(parts)).cast("long").alias("part"), "key", *SUMS[1:])
     answers = asked.groupBy("part").cogroup(held.groupBy("part")).applyInPandas(answer, answered)
     sums = answers.groupBy("chunk").applyInPandas(
         add_up, "row long, " + ", ".join(f"{name} double" for name in SUMS))

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -142,3 +143,20 @@ def test_language_model_uses_word_pairs_seen_once(spark, documents):
     # Half a count is taken off "a" at the start, "c" after "a" and the end after "c".
     scores = {r.row: r.score for r in language_model.score_texts(docs, model).collect()}
     assert scores[2] == pytest.approx(math.log10(2.5 / 3.5 * 0.5 / 3.5 * 0.5 / 1.5))
+
+
+def test_language_model_is_the_same_with_few_words_known_to_all_tasks(spark, documents, monkeypatch):
+    texts = [" ".join(f"w{i * j % 97}" for j in range(i % 23)) for i in range(60)]
+    docs = documents(texts).select(language_model.token_hashes(F.col("text")).alias("tokens"))
+    unigrams = docs.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("count"))
+    least = language_model.least_frequent_count(unigrams, 40)
+    assert least > 1 and 0 < unigrams.where(F.col("count") >= least).count() <= 40
+    assert language_model.least_frequent_count(unigrams, unigrams.count()) == 1
+
+    def gains():
+        found = language_model.train(docs).bigrams.toPandas().sort_values(["previous", "word"], ignore_index=True)
+        return found[["previous", "word", "count", "gain"]]
+
+    whole = gains()
+    monkeypatch.setattr(language_model, "FREQUENT", 40)
+    pd.testing.assert_frame_equal(whole, gains())
