@@ -36,8 +36,9 @@ from logloom.session import job_folder
 #: Counts above this are reliable and not discounted.
 RELIABLE = 5
 #: While training, every task knows at most this many of the most frequent words.
-#: While scoring, it knows the words and the bigrams that make up at least one part
-#: in so many of the training tokens, again at most this many of each.
+BROADCAST_WORDS = 200_000
+#: While scoring, every task knows the words and the bigrams that make up at least one
+#: part in so many of the training tokens: at most this many words and this many bigrams.
 FREQUENT = 1_000_000
 #: Training tokens for each part of the model that is looked up at once.
 PART_TOKENS = 500_000
@@ -133,7 +134,7 @@ def least_frequent_count(unigrams: DataFrame, most: int) -> int:
 def with_word_terms(pairs: DataFrame, terms: DataFrame, on: str, frequent: Column) -> DataFrame:
     """``pairs`` joined with what is known of each word in column ``on``.
 
-    ``frequent`` picks the words that every task knows, ``FREQUENT`` at most.  Pairs
+    ``frequent`` picks the words that every task knows, ``BROADCAST_WORDS`` at most.  Pairs
     with one of them stay where they are, and only the others are shuffled.
     """
     known = terms.where(frequent).drop("uses").withColumn("known", F.lit(True))
@@ -171,7 +172,7 @@ def _train(texts: DataFrame, folder: str) -> BackoffModel:
                             (discounted(F.col("count"), factors) / whole).alias("p"))
 
     factors = discounts(counts_of_counts(pair_counts))
-    frequent = F.col("uses") >= least_frequent_count(unigrams, FREQUENT)
+    frequent = F.col("uses") >= least_frequent_count(unigrams, BROADCAST_WORDS)
     seen = with_word_terms(
         pair_counts, words.select("word", F.col("count").alias("uses"), F.col("p").alias("word_p")),
         "word", frequent).withColumn("kept", discounted(F.col("count"), factors))

@@ -158,5 +158,5 @@ def test_language_model_is_the_same_with_few_words_known_to_all_tasks(spark, doc
         return found[["previous", "word", "count", "gain"]]
 
     whole = gains()
-    monkeypatch.setattr(language_model, "FREQUENT", 40)
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", 40)
     pd.testing.assert_frame_equal(whole, gains())
