@@ -26,8 +26,9 @@ EXACT = 2.0**53
 FOUND = "query_id long, vec_id long, score {}"
 
 
-def usable_vectors(rows: DataFrame, zero: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
-    """``vec_id`` and ``embedding`` (doubles) of the rows that can be compared, written once.
+def usable_vectors(rows: DataFrame, zero: bool = True, also: tuple[str, ...] = (),
+                   kind: str = "array<double>") -> DataFrame:
+    """``vec_id`` and ``embedding`` (of type ``kind``) of the rows that can be compared, written once.
 
     Columns named in ``also`` are kept.
 
@@ -40,7 +41,7 @@ def usable_vectors(rows: DataFrame, zero: bool = True, also: tuple[str, ...] = (
     if not zero:
         fit &= F.exists("embedding", lambda x: x != 0)
     kept = rows.where("vec_id IS NOT NULL AND embedding IS NOT NULL").where(fit).select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), *also)
+        F.col("vec_id").cast("long"), F.col("embedding").cast(kind), *also)
     common = (kept.groupBy(F.size("embedding").alias("size")).count()
               .orderBy(F.desc("count"), "size").first())
     return (kept.where(F.size("embedding") == (common.size if common else 0))
@@ -55,19 +56,21 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, count: int) -> np.ndarray:
 
 
 def scan_in_blocks(vectors: DataFrame, queries: DataFrame, schema: str,
-                   task: Callable[[pa.Table], Callable]) -> DataFrame:
+                   task: Callable[[pa.Table], Callable],
+                   kept: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
     """What the tasks find in their share of ``vectors`` for all ``queries``.
 
     ``task`` gets a block of queries and returns the function that scans a
-    partition for them.
+    partition for them.  ``kept`` picks what is written of a block's matches.
     """
     blocks = max(1, -(-queries.count() // QUERIES_AT_A_TIME))
     folder = job_folder(vectors.sparkSession, "vector_matches")
     for block in range(blocks):
         share = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)
         # No name is kept for the collected block, so that it is freed before the next.
-        vectors.mapInArrow(task(share.toArrow()), schema).write.mode("append").parquet(folder)
-    return vectors.sparkSession.read.schema(schema).parquet(folder)
+        found = kept(vectors.mapInArrow(task(share.toArrow()), schema))
+        found.write.mode("append").parquet(folder)
+    return vectors.sparkSession.read.schema(found.schema).parquet(folder)
 
 
 def search_in_blocks(vectors: DataFrame, queries: DataFrame, k: int, score_type: str,
@@ -76,10 +79,13 @@ def search_in_blocks(vectors: DataFrame, queries: DataFrame, k: int, score_type:
 
     Ties go to the smaller ``vec_id``; see ``scan_in_blocks`` for ``task``.
     """
-    found = scan_in_blocks(vectors, queries, FOUND.format(score_type), task)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def best(found: DataFrame) -> DataFrame:
+        return (found.distinct().withColumn("rank", F.row_number().over(order))
+                .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+
+    return scan_in_blocks(vectors, queries, FOUND.format(score_type), task, best)
 
 
 def whole_numbers(vectors: np.ndarray, scale: int = 256) -> np.ndarray:
