@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logloom.llm import vectors as blocks
@@ -59,6 +60,19 @@ def test_neighbours_reach_the_recall(vectors):
         assert row.score == pytest.approx(rows[row.query_id] @ rows[row.vec_id], rel=1e-12)
 
 
+def test_neighbours_of_vectors_in_far_groups(spark):
+    """Every group fills several lists, and most lists are far from a query."""
+    draw = np.random.default_rng(4)
+    groups = draw.normal(size=(12, 16))[draw.integers(0, 12, 40_000)]
+    rows = groups + 0.1 * draw.normal(size=groups.shape)
+    table = pa.table({"vec_id": np.arange(len(rows)), "embedding": rows.tolist()})
+    found = nearest_neighbours(spark.createDataFrame(table), "vec_id % 400 = 0").toPandas()
+    assert len(found) == 100 * 20
+    hits = [len(set(own.vec_id) & set(best(rows @ rows[query], query, 20)))
+            for query, own in found.groupby("query_id")]
+    assert np.mean(hits) >= 0.9 * 20
+
+
 def test_matches_are_written_before_the_next_block_of_queries(spark, vectors, monkeypatch):
     rows = blocks.usable_vectors(vectors[1])
     queries = rows.where("vec_id % 50 = 0")
