@@ -34,6 +34,11 @@ class BytePairVocabulary:
         for token, rank in ranks.items():
             self.tokens[rank] = token
         self.longest = max(map(len, ranks))
+        #: Length of the longest token with each three last bytes.
+        self.longest_ending: dict[bytes, int] = {}
+        for token in sorted(ranks, key=len):
+            if len(token) > 2:
+                self.longest_ending[token[-3:]] = len(token)
         #: Answers of ``adjacent`` by ``left << 32 | right``.
         self.known_adjacent: dict[int, bool] = {}
         #: Tokens that merging their own bytes gives.
@@ -109,9 +114,10 @@ class PrefixEncoding:
     def _extend(self, start: int, stop: int | None = None) -> None:
         """Fill the entries of the prefixes longer than ``start`` bytes, up to ``stop``."""
         data, last, words = self.data, self.last, self.vocabulary
-        rank_of, adjacent, longest = words.ranks.get, words.known_adjacent.get, words.longest
+        rank_of, adjacent, longest = words.ranks.get, words.known_adjacent.get, words.longest_ending.get
         for end in range(start + 1, (len(data) if stop is None else stop) + 1):
-            for begin in range(end - longest if end > longest else 0, end):
+            first = end - longest(data[end - 3:end], 2) if end > 2 else 0
+            for begin in range(first if first > 0 else 0, end):
                 token = rank_of(data[begin:end])
                 if token is None:
                     continue

@@ -8,6 +8,7 @@ the words that it has met.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -30,7 +31,7 @@ _WORD_START = re.compile(r" (?=\S)")
 
 
 def packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordCache(dict):

@@ -96,3 +96,19 @@ def test_packing_of_odd_and_no_documents(odd_documents):
 def test_packing_rule_fills_gaps_exactly():
     sequence, offset = sum_of_squares(np.array([3, 7, 5, 5, 10]), 10)
     assert len(set(sequence)) == 3 and sequence[0] == sequence[1] and offset[0] == 7
+
+
+def test_few_strings_are_looked_up_for_each_byte():
+    """Only as many bytes as the longest token with the same ending are tried."""
+    class Counted(dict):
+        looked_up = 0
+
+        def get(self, *args):
+            self.looked_up += 1
+            return super().get(*args)
+
+    ranks = Counted({bytes([i]): i for i in range(256)} | {b"a" * n: 254 + n for n in range(2, 33)})
+    vocabulary, word = BytePairVocabulary(ranks), bytes(range(98, 122)) * 4
+    ranks.looked_up = 0
+    assert PrefixEncoding(vocabulary, word).ids() == list(word)
+    assert ranks.looked_up < 8 * len(word)
