@@ -7,6 +7,9 @@ one, so a lost executor costs at most the stage that it was working on.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from logloom.session import job_folder
 TOXIC = 0.7
 #: Passages that repeat for this many bytes are removed: about 45 words of prose.
 REPEATED_BYTES = 250
+#: Whole texts that a Python worker gets at a time.  Workers live through all stages
+#: and keep the memory that their largest batch took.
+TEXTS_AT_A_TIME = 1_000
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -62,10 +68,23 @@ STAGES = [
 ]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send Python workers at most ``TEXTS_AT_A_TIME`` rows at once."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(TEXTS_AT_A_TIME))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table and return the packed pieces."""
     docs, folder = read_table(spark, tables_dir, "documents"), job_folder(spark, "corpus_pipeline")
-    for name, stage in STAGES:
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+    with small_batches(spark):
+        for name, stage in STAGES:
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")
+            docs = spark.read.parquet(f"{folder}/{name}")
     return docs

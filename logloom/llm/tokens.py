@@ -24,6 +24,8 @@ from logloom.llm.tables import read_table, tokenizer_file
 
 #: Words and pieces that a worker remembers; beyond it, its memory starts anew.
 REMEMBERED = 600_000
+#: The same where the library encodes: it is fast enough to keep memory for frequent words only.
+REMEMBERED_FREQUENT = 100_000
 #: Texts whose unknown words are sorted together.
 TEXTS_AT_A_TIME = 2_000
 
@@ -37,12 +39,12 @@ def packed(ids: list[int]) -> bytes:
 class WordCache(dict):
     """Packed little-endian 32-bit ids by word, filled by ``pack`` on a miss."""
 
-    def __init__(self, pack: Callable[[str], bytes]):
+    def __init__(self, pack: Callable[[str], bytes], most: int = REMEMBERED):
         super().__init__()
-        self.pack = pack
+        self.pack, self.most = pack, most
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.most:
             self.clear()
         ids = self[word] = self.pack(" " + word)
         return ids
@@ -93,7 +95,7 @@ def library_encoder(rank_lines: bytes) -> WordCache:
     encode = tiktoken.Encoding(
         "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_lines),
         special_tokens={}).encode_ordinary
-    return WordCache(lambda text: packed(encode(text)))
+    return WordCache(lambda text: packed(encode(text)), REMEMBERED_FREQUENT)
 
 
 def encode_and_decode(spark: SparkSession, rank_lines: bytes) -> Callable[[Column], Column]:

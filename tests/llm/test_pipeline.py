@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,3 +80,19 @@ def test_packing_places_every_document(spark, docs):
 def test_no_documents(spark, docs, stage):
     empty = docs(["x"]).where(F.lit(False))
     assert dict(corpus_pipeline.STAGES)[stage](spark, empty, "").count() == 0
+
+
+def test_workers_get_few_texts_at_a_time(spark, tmp_path, docs, monkeypatch):
+    def sizes(spark, found, tables):
+        def count(batches):
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict({"rows": [batch.num_rows]})
+
+        return found.coalesce(1).mapInArrow(count, "rows long")
+
+    docs([prose(i, 5) for i in range(3000)]).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    assert [row["rows"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1000] * 3
+    assert spark.conf.get(setting) == before

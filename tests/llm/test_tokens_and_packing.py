@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from logloom.llm.byte_pairs import SPLIT_PATTERN, BytePairVocabulary, PrefixEncoding, parse_ranks
 from logloom.llm.packing import pack_documents, sum_of_squares
 from logloom.llm.tables import tokenizer_file
-from logloom.llm.tokens import encode_and_decode
+from logloom.llm.tokens import WordCache, encode_and_decode
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +24,12 @@ def library(vocabulary):
                              special_tokens={})
 
 
+def test_remembered_words_stay_few():
+    cache = WordCache(str.encode, 10)
+    text = " ".join(map(str, range(100)))
+    assert cache.text_ids(text) == text.encode() and len(cache) <= 10
+
+
 def test_edits_and_appends_equal_encoding_anew(vocabulary):
     draw = random.Random(1)
     letters = "ab thein é".encode()
