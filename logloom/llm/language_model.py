@@ -22,7 +22,6 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm.tables import checksum_remainder, read_table
+from logloom.llm.tables import checksum_remainder, read_table, shuffle_files_removed
 from logloom.session import job_folder
 
 #: Counts above this are reliable and not discounted.
@@ -84,18 +83,6 @@ def counts_of_counts(table: DataFrame) -> dict[int, int]:
     return {row["count"]: row.n for row in rows.collect()}
 
 
-@contextmanager
-def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark remove each query's shuffle files at its end, not at some later time."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def written(table: DataFrame, path: str) -> DataFrame:
     """``table``, written to ``path`` and read from there.
 

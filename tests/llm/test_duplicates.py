@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -94,3 +95,15 @@ def test_repeats_in_odd_documents(odd_documents):
     # Every string of 400 letters but the first has an earlier copy one letter ahead.
     assert [bytes(r.kept) for r in found.where("doc_id = 6").collect()] == [b"a"]
     assert repeats.without_repeats(odd_documents.where(F.lit(False))).count() == 0
+
+
+def test_search_for_repeats_leaves_no_shuffle_files(spark, documents):
+    def shuffle_files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", blocks.getAllFiles().mkString(" ")))
+
+    passage = " ".join(map(str, range(100)))
+    docs = documents([f"{i} {passage} {i * i}" for i in range(20)])
+    before = shuffle_files()
+    assert repeats.repeated_spans(docs, 40).columns == ["doc_id", "text_hash", "spans"]
+    assert not shuffle_files() - before
