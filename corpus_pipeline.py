@@ -45,9 +45,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind in brackets."""
-    spans = personal_data.personal_data(spark, personal_data.train(docs))
-    return with_new_length(docs.withColumn(
-        "text", personal_data.redacted(F.col("text"), spans(F.col("text")))))
+    redact = personal_data.redaction(spark, personal_data.train(docs))
+    return with_new_length(docs.withColumn("text", redact("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

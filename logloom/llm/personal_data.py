@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -275,6 +275,16 @@ def personal_data(spark: SparkSession, field: MentionField):
     return spans
 
 
+def without_spans(text: str | None, spans: Iterable[tuple[str, int, int]]) -> str | None:
+    """``text`` with each span (kind, start, end) replaced by its kind in brackets."""
+    parts, position = [], 0
+    for kind, start, end in spans:
+        if start >= position:
+            parts += [text[position:start], f"[{kind}]"]
+        position = max(position, end)
+    return "".join(parts) + text[position:] if parts else text
+
+
 def redacted(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets, such as ``[phone]``.
 
@@ -283,19 +293,28 @@ def redacted(text: Column, spans: Column) -> Column:
 
     @F.arrow_udf("string")
     def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts.to_pylist(), found.to_pylist()):
-            parts, position = [], 0
-            for span in spans or ():
-                if span["start"] >= position:
-                    parts += [text[position:span["start"]], f"[{span['kind']}]"]
-                position = max(position, span["end"])
-            out.append(text if text is None or not parts else "".join(parts) + text[position:])
-        return pa.array(out, pa.string())
+        return pa.array([without_spans(text, [(s["kind"], s["start"], s["end"]) for s in spans or ()])
+                         for text, spans in zip(texts.to_pylist(), found.to_pylist())], pa.string())
 
     return replace(text, spans)
 
 
+def redaction(spark: SparkSession, field: MentionField):
+    """A column function that finds a text's personal data and gives the text ``redacted``.
+
+    Doing both at once takes one Python worker per task instead of two.
+    """
+    shared = spark.sparkContext.broadcast(field)
+
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
+        return pa.array([without_spans(text, [(KINDS[k], a, b) for k, a, b, _ in
+                                              find_spans(text or "", shared.value)])
+                         for text in texts.to_pylist()], pa.string())
+
+    return redact
+
+
 def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     docs = read_table(spark, tables_dir, "documents")

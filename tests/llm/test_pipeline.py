@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logloom.llm import toxicity
+from logloom.llm import repeats, toxicity
 
 WORDS = [a + b for a in ("ba", "de", "ki", "lo", "mu", "sa", "to", "ve") for b in ("ran", "sol", "tik", "mer", "n")]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, rank int"
@@ -96,3 +96,14 @@ def test_workers_get_few_texts_at_a_time(spark, tmp_path, docs, monkeypatch):
     before = spark.conf.get(setting)
     assert [row["rows"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [1000] * 3
     assert spark.conf.get(setting) == before
+
+
+def test_texts_pass_through_one_python_worker_per_task(spark, docs):
+    def python_steps(found):
+        return found._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython")
+
+    found = docs(["write to someone@example.org", "", None])
+    stages = dict(corpus_pipeline.STAGES)
+    assert python_steps(stages["personal_data"](spark, found, "")) == 1
+    assert (python_steps(stages["repeated_passages"](spark, found, ""))
+            == python_steps(repeats.without_repeats(found)))
