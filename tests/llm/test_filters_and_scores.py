@@ -1,7 +1,9 @@
 import math
 import random
+import zlib
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -160,3 +162,23 @@ def test_language_model_is_the_same_with_few_words_known_to_all_tasks(spark, doc
     whole = gains()
     monkeypatch.setattr(language_model, "BROADCAST_WORDS", 40)
     pd.testing.assert_frame_equal(whole, gains())
+
+
+def test_language_model_looks_bigrams_up_in_packed_keys(spark, documents):
+    texts = [" ".join(f"w{i * j % 31}" for j in range(i % 17)) for i in range(40)]
+    docs = documents(texts).select(F.col("doc_id").alias("row"),
+                                   language_model.token_hashes(F.col("text")).alias("tokens"))
+    model = language_model.train(docs.where("row % 3 > 0"), parts=3)
+    words = {r.word: r for r in model.words.collect()}
+    gains = {(r.previous, r.word): r.gain for r in model.bigrams.collect()}
+    scores = {r.row: r.score for r in language_model.score_texts(docs, model, parts=5).collect()}
+    for row, tokens in docs.collect():
+        by_hand = sum((words[w].log_p if w in words else model.log_unknown)
+                      + (words[previous].log_backoff if previous in words else 0.0)
+                      + gains.get((previous, w), 0.0) for previous, w in zip([tokens[-1], *tokens], tokens))
+        assert scores[row] == pytest.approx(by_hand)
+
+    keys = np.sort(np.random.default_rng(3).integers(0, 2**64, 100_000, dtype=np.uint64))
+    data = language_model.packed(keys)
+    assert (language_model.unpacked(data) == keys).all()
+    assert len(zlib.compress(data)) < 6.5 * len(keys) < len(zlib.compress(keys.tobytes()))
