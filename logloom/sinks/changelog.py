batch_word_counts: read a changelog of one batch without a shuffle

Symptom: The streaming word count shuffled 49 MB for 5.2 MB of messages, and 20 MB of that was its finished result on the way out.
Evidence: Reading the changelog table grouped all rows by key to find the latest batch of each, although a run over all available files writes a single batch, which has each key once.
Fix: With one batch, or one merged copy and nothing newer, ChangelogTable.read returns the rows as they are stored; with more batches it still picks the latest row per key.
Effect: at 1 GB of input CPU 676 -> 548 s, shuffle 0.54 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 1533 -> 1390 s, shuffle 3.00 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 369 -> 239 MB; with hot keys, at 1 GB of input CPU 565 -> 615 s, shuffle 0.54 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -1,9 +1,9 @@
 """A keyed table written as per-batch changes.
 
-Each micro-batch writes the rows it changed (absolute values, not deltas)
-under ``<path>/batch_id=<n>/``.  The table is the latest row per key over all
-committed batches.  Writes cost the size of the change, not of the table; a
-replayed batch overwrites its own folder with the same rows.
+Each micro-batch writes the rows it changed (absolute values, not deltas; one
+row per key) under ``<path>/batch_id=<n>/``.  The table is the latest row per
+key over all committed batches.  Writes cost the size of the change, not of the
+table; a replayed batch overwrites its own folder with the same rows.
 
 From time to time the table as of a batch is written to ``<path>/merged/batch_id=<n>/``.
 Readers start from the newest such copy and skip the changes that it holds, so
@@ -63,6 +63,9 @@ class ChangelogTable:
             return self.spark.createDataFrame([], schema)
         changes = reduce(DataFrame.unionByName, tables)
         values = [c for c in changes.columns if c not in self.key and c != "batch_id"]
+        if sum(len(batches) for _, batches in parts) == 1:
+            # A single batch has each key once, so no shuffle is needed to find the latest row.
+            return changes.select(*self.key, *values)
         latest = F.max_by(F.struct(*values), "batch_id")
         return (changes.groupBy(*self.key).agg(latest.alias("_v"))
                 .select(*self.key, *[F.col(f"_v.{c}").alias(c) for c in values]))

@@ -165,6 +165,16 @@ def test_merged_changes_read_the_same(spark, tmp_path):
     assert not any("batch_id=2" in name for name in merging.read(schema).inputFiles())
 
 
+def test_changes_of_a_single_batch_are_read_without_a_shuffle(spark, tmp_path):
+    schema = "word string, cnt bigint"
+    table = ChangelogTable(spark, str(tmp_path / "table"), ["word"])
+    table.write_batch(spark.createDataFrame([("a", 1), ("", 2), (None, 3)], schema), 0)
+    assert set(collect(table.read(schema))) == {("a", 1), ("", 2), (None, 3)}
+    assert "Exchange" not in table.read(schema)._jdf.queryExecution().executedPlan().toString()
+    table.write_batch(spark.createDataFrame([("b", 1), (None, 4)], schema), 1)
+    assert set(collect(table.read(schema))) == {("a", 1), ("", 2), (None, 4), ("b", 1)}
+
+
 def test_order_outputs_reconcile_after_a_restart_in_mid_batch(spark, small_tables, tmp_path, monkeypatch):
     """Newest messages first; the second batch fails after its archive was written."""
     tables, work = str(tmp_path / "tables"), str(tmp_path / "job")
