@@ -408,7 +408,8 @@ def score_words(texts: DataFrame, model: BackoffModel, folder: str) -> DataFrame
     return sums.select("row", *SUMS).union(rare)
 
 
-def score_texts(texts: DataFrame, model: BackoffModel, parts: int | None = None) -> DataFrame:
+def score_texts(texts: DataFrame, model: BackoffModel, parts: int | None = None,
+                learned: Column | None = None) -> DataFrame:
     """``row``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for ``texts`` (row, tokens).
 
     ``row`` is a long; texts with the same one are summed up.  ``score`` is the
@@ -417,13 +418,19 @@ def score_texts(texts: DataFrame, model: BackoffModel, parts: int | None = None)
 
     The model is looked up in ``parts`` parts, by default as many as suit texts
     of about the size of those it was trained on.
+
+    ``learned`` is true for texts that the model was trained on.  It knows all their
+    bigrams, so only the other texts are joined with the bigrams it does not know.
     """
+    learned = F.lit(False) if learned is None else F.coalesce(learned, F.lit(False))
     folder = job_folder(texts.sparkSession, "text_scores")
     with shuffle_files_removed(texts.sparkSession):
         pairs = written(score_pairs(texts, model, parts or 1 + model.tokens // PART_TOKENS), f"{folder}/pairs")
         unseen = pairs.where(F.size("unseen") > 0).groupBy("row").agg(
             F.flatten(F.collect_list("unseen")).alias("unseen"))
-        words = score_words(texts.select("row", "tokens").join(unseen, "row", "left"), model, f"{folder}/words")
+        known = texts.where(learned).select("row", "tokens", F.lit(None).cast("array<long>").alias("unseen"))
+        others = texts.where(~learned).select("row", "tokens").join(unseen, "row", "left")
+        words = score_words(known.union(others), model, f"{folder}/words")
     none = F.lit(0).cast("long")
     return words.union(pairs.select("row", none, none, F.lit(0.0), "score")).groupBy("row").agg(
         *(F.sum(name).alias(name) for name in SUMS))
@@ -443,7 +450,7 @@ def text_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Adding up lengths is much faster than splitting all texts once more to count their tokens.
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     model = train(docs.where(~F.col("held_out")), 1 + size // (TOKEN_BYTES * PART_TOKENS))
-    scores = score_texts(docs, model)
+    scores = score_texts(docs, model, learned=~F.col("held_out"))
     copies = docs.groupBy("row", "doc_id", "held_out").agg(F.count("*").alias("copies"))
     each = F.col("copies")
     return (scores.join(copies, "row")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logloom.llm import language_model, personal_data, toxicity, url_filter
+from tests.helpers import collect
 
 
 def test_urls(spark):
@@ -94,6 +95,26 @@ def test_toxicity_ignores_which_group_is_named(spark, odd_documents):
     assert docs.limit(1).select(nothing("text")).first()[0] == 0.5
 
 
+def test_tokens_of_learned_texts_are_not_shuffled_to_score_their_words(spark, documents, monkeypatch):
+    texts = ["a b c", "a b c", "", None, "b a", "c c new a", "a b c a"]
+    docs = documents(texts).select(F.xxhash64("text").alias("row"), (F.col("doc_id") < 5).alias("learned"),
+                                   language_model.token_hashes(F.col("text")).alias("tokens"))
+    model = language_model.train(docs.where("learned"))
+    score_words, plans = language_model.score_words, []
+
+    def planned(texts, *others):
+        plans.append(texts._jdf.queryExecution().sparkPlan().toString())
+        return score_words(texts, *others)
+
+    monkeypatch.setattr(language_model, "score_words", planned)
+    plain = language_model.score_texts(docs, model)
+    assert collect(language_model.score_texts(docs, model, learned=F.col("learned"))) == collect(plain)
+    learned = docs.where("learned")
+    assert collect(language_model.score_texts(learned, model, learned=F.lit(True))) == collect(
+        language_model.score_texts(learned, model))
+    assert ["Join" in plan for plan in plans] == [True, True, False, True]
+
+
 def test_language_model_is_normalised_and_beats_single_words(spark, documents, odd_documents):
     draw = random.Random(5)
     texts = []
