@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,26 @@ IDENTITY_PAIRS = (
 #: Lengths of the word beginnings used beside whole words.
 STEMS = (4, 5, 6)
 
-_WORDS = re.compile(r"[^\W\d_]+").findall
+_LETTER = re.compile(r"[^\W\d_]").match
 _REMEMBERED_WORDS = 500_000
 
 
+class LettersOnly(dict):
+    """A table for ``str.translate`` that turns all but letters into spaces."""
+
+    def __missing__(self, code: int) -> int:
+        kept = self[code] = code if _LETTER(chr(code)) else ord(" ")
+        return kept
+
+
+_LETTERS_ONLY = LettersOnly()
+
+
+def different_words(text: str | None) -> set[str]:
+    """The words of a text in lower case, runs of letters; null has none."""
+    return set((text or "").lower().translate(_LETTERS_ONLY).split())
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights by feature; a text's score is the logistic of bias plus its features' weights."""
@@ -69,7 +86,7 @@ def telling_features(sample: DataFrame, most: int, least_deviation: float = 3.0)
         for batch in batches:
             seen, toxic = Counter(), Counter()
             for text, label in zip(*(column.to_pylist() for column in batch.columns)):
-                found = {f for word in set(_WORDS((text or "").lower())) for f in word_features(word)}
+                found = {f for word in different_words(text) for f in word_features(word)}
                 seen.update(found)
                 if label:
                     toxic.update(found)
@@ -107,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000,
     def numbered(texts: pa.Array) -> pa.Array:
         own, swapped = [], []
         for text in texts.to_pylist():
-            words = set(_WORDS((text or "").lower()))
+            words = different_words(text)
             for target, chosen in ((own, words), (swapped, {swap.get(w, w) for w in words})):
                 target.append(sorted({number[f] for w in chosen for f in word_features(w)
                                       if f in number}))
@@ -172,11 +189,16 @@ class WordFeatures(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.weights = model.weights
+        # All features of a word share its first letters, and most words share them with none.
+        self.beginnings = {feature[:min(STEMS)] for feature in model.weights}
 
     def __missing__(self, word: str) -> tuple[str, ...]:
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        found = self[word] = tuple(f for f in word_features(word) if f in self.weights)
+        found = ()
+        if word[:min(STEMS)] in self.beginnings:
+            found = tuple(f for f in word_features(word) if f in self.weights)
+        self[word] = found
         return found
 
 
@@ -190,9 +212,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel):
         of_word = WordFeatures(model)
         scores = []
         for text in texts.to_pylist():
-            found: set[str] = set()
-            for word in set(_WORDS((text or "").lower())):
-                found.update(of_word[word])
+            found = set(chain.from_iterable(map(of_word.__getitem__, different_words(text))))
             total = model.bias + sum(map(model.weights.__getitem__, sorted(found)))
             scores.append(1 / (1 + math.exp(-max(-40.0, min(40.0, total)))))
         return pa.array(scores, pa.float64())

@@ -1,5 +1,7 @@
 import math
 import random
+import re
+import sys
 import zlib
 from collections import Counter
 
@@ -95,6 +97,22 @@ def test_toxicity_ignores_which_group_is_named(spark, odd_documents):
     assert docs.limit(1).select(nothing("text")).first()[0] == 0.5
 
 
+def test_words_are_runs_of_letters_in_every_script():
+    characters = [chr(code) for code in range(sys.maxunicode + 1)]
+    text = "".join(f"a{character}b " for character in characters)
+    assert toxicity.different_words(text) == set(re.findall(r"[^\W\d_]+", text.lower()))
+    assert toxicity.different_words("Don't  stop_2day\u00a0ΟΔΟΣ café") == {
+        "don", "t", "stop", "day", "οδος", "café"}
+    assert toxicity.different_words(None) == toxicity.different_words(" 12\n") == set()
+
+
+def test_words_have_only_features_that_the_model_knows():
+    known = toxicity.WordFeatures(toxicity.ToxicityModel(0.0, {"ugly": 1.0, "ugli*": 1.0, "uglies*": 1.0, "so": 1.0}))
+    found = {word: known[word] for word in ("ugly", "ugliest", "uglier", "ugli", "so", "some", "s", "")}
+    assert found == {"ugly": ("ugly",), "ugliest": ("ugli*", "uglies*"), "uglier": ("ugli*",), "ugli": (),
+                     "so": ("so",), "some": (), "s": (), "": ()}
+
+
 def test_tokens_of_learned_texts_are_not_shuffled_to_score_their_words(spark, documents, monkeypatch):
     texts = ["a b c", "a b c", "", None, "b a", "c c new a", "a b c a"]
     docs = documents(texts).select(F.xxhash64("text").alias("row"), (F.col("doc_id") < 5).alias("learned"),
